@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadloom.operators import clean, graphs, pagerank as pr, ranks
+from threadloom.operators import approx, clean, communities as cm, graphs, pagerank as pr, ranks, serving, structure
 from threadloom.schemas import PERIOD
 from threadloom.session import scratch_path
 from threadloom.sources import edge_lists, sinks, tables
@@ -168,3 +168,126 @@ def reply_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_reply_graph(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                        seed: int = 0) -> DataFrame:
     return graphs.sample_reply_graph(edges_of(spark, data_dir), fraction, seed)
+
+
+# ---------------------------------------------------------------- communities
+
+def activity_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts, comments = clean_tables(spark, data_dir)
+    return clean.activity(posts, comments)
+
+
+def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cm.activity_counts(activity_of(spark, data_dir))
+
+
+def user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly user profiles, written as a table keyed by period and author."""
+    path = _out(spark, out_dir, "user_profiles")
+    sinks.write_keyed(cm.user_profiles(cm.activity_counts(activity_of(spark, data_dir))), path,
+                      ["author"], partition_by=PERIOD)
+    return spark.read.parquet(path).select(*PERIOD, "author", "profile")
+
+
+def community_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cm.community_pairs(cm.activity_counts(activity_of(spark, data_dir)))
+
+
+def community_graph_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly similarity graph in both directions, written keyed by period and name."""
+    path = _out(spark, out_dir, "community_graph_monthly")
+    sinks.write_keyed(cm.community_graph(activity_of(spark, data_dir), PERIOD), path, ["name", "neighbor"],
+                      partition_by=PERIOD)
+    return spark.read.parquet(path).select(*PERIOD, "name", "neighbor", "weight", "shared_users")
+
+
+def yearly_graph_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cm.community_graph(activity_of(spark, data_dir), ["year"])
+
+
+def community_graph_yearly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Yearly similarity graph from pooled activity, written keyed by year and name."""
+    path = _out(spark, out_dir, "community_graph_yearly")
+    sinks.write_keyed(yearly_graph_of(spark, data_dir), path, ["name", "neighbor"], partition_by=["year"])
+    return spark.read.parquet(path).select("year", "name", "neighbor", "weight", "shared_users")
+
+
+def publish_community_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each month's adjacency maps, written as a keyed table by period and name."""
+    path = _out(spark, out_dir, "community_maps")
+    maps = cm.adjacency_maps(cm.community_graph(activity_of(spark, data_dir), PERIOD))
+    sinks.write_keyed(maps, path, ["name"], partition_by=PERIOD)
+    return spark.read.parquet(path).select(*PERIOD, "name", "adj")
+
+
+def top_neighbors(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    return cm.top_neighbors(yearly_graph_of(spark, data_dir), k)
+
+
+def community_top_contributors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return cm.community_top_contributors(activity_of(spark, data_dir), k)
+
+
+def community_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cm.community_growth(activity_of(spark, data_dir))
+
+
+def user_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cm.user_breadth(cm.activity_counts(activity_of(spark, data_dir)))
+
+
+def community_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts, comments = clean_tables(spark, data_dir)
+    return cm.community_active_users(posts, comments)
+
+
+def community_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structure.community_triangles(yearly_graph_of(spark, data_dir))
+
+
+def community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structure.community_clusters(yearly_graph_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_community_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts, comments = clean_tables(spark, data_dir)
+    return approx.approx_community_users(posts, comments)
+
+
+def approx_shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = cm.activity_counts(activity_of(spark, data_dir), ["year"])
+    return approx.shared_author_jaccard(cm.community_pairs(counts, ["year"]), counts)
+
+
+def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.rank_quantiles(monthly_ranks(spark, data_dir))
+
+
+def approx_top_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_communities(activity_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- serving
+
+def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = ranks.rank_history(ranks.yearly_ranks(monthly_ranks(spark, data_dir)))
+    return serving.lookup_users(history, tables.user_requests(spark, data_dir))
+
+
+def rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranks.rank_series(lookup_users(spark, data_dir))
+
+
+def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    profiles = cm.user_profiles(cm.activity_counts(activity_of(spark, data_dir)))
+    return serving.lookup_profiles(profiles, tables.user_requests(spark, data_dir))
+
+
+def validate_community_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.validate_community_requests(tables.community_requests(spark, data_dir))
+
+
+def similar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.similar_communities(yearly_graph_of(spark, data_dir), tables.community_requests(spark, data_dir))
