@@ -141,13 +141,13 @@ def reply_reciprocity(edges: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame
     by = list(by)
     totals = edges.groupBy(*by).agg(
         F.count(F.lit(1)).alias("edges"),
-        F.sum((F.col("src") == F.col("dst")).cast("int")).cast("bigint").alias("self_loops"))
+        F.count_if(F.col("src") == F.col("dst")).alias("self_loops"))
     directed = (edges.where(F.col("src") != F.col("dst")).select(*by, "src", "dst").distinct()
                 .select(*by, F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")))
     unordered = directed.groupBy(*by, "u", "v").agg(F.count(F.lit(1)).alias("directions"))
     per_period = unordered.groupBy(*by).agg(
         F.sum("directions").cast("bigint").alias("pairs"),
-        F.sum((F.col("directions") == 2).cast("int")).cast("bigint").alias("mutual_pairs"))
+        F.count_if(F.col("directions") == 2).alias("mutual_pairs"))
     return (totals.join(per_period, by, "left")
             .select(*by, "edges", "self_loops",
                     F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),

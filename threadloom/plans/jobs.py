@@ -13,10 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadloom.operators import approx, clean, communities as cm, graphs, pagerank as pr, ranks, serving, structure
+from threadloom.operators import (approx, clean, communities as cm, graphs, ingest, pagerank as pr, quality, ranks,
+                                  serving, structure)
 from threadloom.schemas import PERIOD
 from threadloom.session import scratch_path
-from threadloom.sources import edge_lists, sinks, tables
+from threadloom.sources import dumps, edge_lists, sinks, tables
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -291,3 +292,74 @@ def validate_community_requests(spark: SparkSession, data_dir: str) -> DataFrame
 
 def similar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.similar_communities(yearly_graph_of(spark, data_dir), tables.community_requests(spark, data_dir))
+
+
+# ---------------------------------------------------------------- dump checks
+
+def period_of_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.period_of_dump_files(tables.raw_posts(spark, data_dir), tables.raw_comments(spark, data_dir))
+
+
+def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.manifest_coverage(tables.dump_manifest(spark, data_dir), tables.raw_posts(spark, data_dir),
+                                     tables.raw_comments(spark, data_dir))
+
+
+def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_records(tables.raw_posts(spark, data_dir), tables.raw_comments(spark, data_dir))
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_records(tables.raw_posts(spark, data_dir), tables.raw_comments(spark, data_dir))
+
+
+def deleted_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.deleted_share(tables.raw_posts(spark, data_dir), tables.raw_comments(spark, data_dir))
+
+
+def cross_month_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts, comments = clean_tables(spark, data_dir)
+    return quality.cross_month_comments(posts, comments)
+
+
+def comments_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts, comments = clean_tables(spark, data_dir)
+    return quality.comments_per_post(posts, comments)
+
+
+# ---------------------------------------------------------------- ingest of raw dump lines
+
+def write_ingest(parsed: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write clean rows partitioned by kind and period, and refused lines to a quarantine beside them.
+
+    The parsed lines are checkpointed once so both outputs come from one parse.
+    Dynamic partition overwrite makes a rerun, or a restart after a stop,
+    replace the same partitions and end with the same tables.
+    """
+    from threadloom.session import materialize
+    parsed = materialize(parsed)
+    clean_path = os.path.join(out_dir, "clean")
+    reject_path = os.path.join(out_dir, "quarantine")
+    sinks.write_periods(ingest.ingest_rows(parsed), clean_path, ["kind", "year", "month"])
+    ingest.rejected_rows(parsed).write.mode("overwrite").parquet(reject_path)
+    return clean_path, reject_path
+
+
+def ingest_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean table from the raw dump lines, written partitioned by kind, year and month."""
+    root = out_dir or scratch_path(spark, "ingest")
+    clean_path, _ = write_ingest(ingest.parse_dump_lines(tables.dump_lines(spark, data_dir)), root)
+    return spark.read.parquet(clean_path).select(*ingest.INGEST_COLUMNS)
+
+
+def dump_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refused dump lines with their reason, from the quarantine table written next to the clean one."""
+    root = out_dir or scratch_path(spark, "ingest")
+    _, reject_path = write_ingest(ingest.parse_dump_lines(tables.dump_lines(spark, data_dir)), root)
+    return spark.read.parquet(reject_path).select("file", "line", "reason")
+
+
+def ingest_dump_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
+    """Ingest dump files from storage (plain or '.bz2' JSON lines) into ``out_dir``."""
+    clean_path, _ = write_ingest(ingest.parse_dump_lines(dumps.read_dump_files(spark, paths)), out_dir)
+    return spark.read.parquet(clean_path).select(*ingest.INGEST_COLUMNS)
