@@ -363,3 +363,40 @@ def ingest_dump_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """Ingest dump files from storage (plain or '.bz2' JSON lines) into ``out_dir``."""
     clean_path, _ = write_ingest(ingest.parse_dump_lines(dumps.read_dump_files(spark, paths)), out_dir)
     return spark.read.parquet(clean_path).select(*ingest.INGEST_COLUMNS)
+
+
+# ---------------------------------------------------------------- stored-table maintenance
+
+def latest_comment_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Comment versions table keyed by id, built by upserting each monthly dump as one batch."""
+    from threadloom.plans import maintenance
+    path = _out(spark, out_dir, "comment_versions")
+    raw = tables.raw_comments(spark, data_dir)
+    maintenance.merge_comment_versions(spark, raw, path)
+    return maintenance.read_comment_versions(spark, path)
+
+
+def refresh_period(spark: SparkSession, data_dir: str, months: Sequence[Sequence[int]] | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Write the clean comment table, then rebuild ``months`` of it (default: the manifest's months).
+
+    Returns the whole table after the refresh.
+    """
+    from threadloom.plans import maintenance
+    root = out_dir or scratch_path(spark, "refresh")
+    path = os.path.join(root, "clean_comments")
+    raw = tables.raw_comments(spark, data_dir)
+    sinks.write_periods(clean.clean_comments(raw), path, PERIOD)
+    if months is None:
+        months = maintenance.manifest_months(tables.dump_manifest(spark, data_dir))
+    maintenance.refresh_clean_comments(raw, path, months, stale_path=os.path.join(root, "stale_years"))
+    return spark.read.parquet(path).select(*clean.CLEAN_COLUMNS)
+
+
+def forum_batch_run(spark: SparkSession, data_dir: str, months: Sequence[Sequence[int]] | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """The whole monthly batch for ``months`` (default: all months with dumps); returns the served history."""
+    from threadloom.plans import batch
+    root = out_dir or scratch_path(spark, "batch")
+    return batch.forum_batch_run(spark, tables.raw_posts(spark, data_dir), tables.raw_comments(spark, data_dir),
+                                 root, months)

@@ -25,9 +25,10 @@ def write_periods(df: DataFrame, path: str, by: Sequence[str],
     """Write ``df`` partitioned by ``by``, replacing the periods it holds.
 
     With ``periods`` given, only rows of those periods are written and each of
-    those periods is cleared first, so a listed period with no new rows ends
-    empty while unlisted periods are left untouched. The whole call can be
-    repeated after a failure and ends with the same table.
+    those periods that is already stored is cleared first (overwritten with an
+    empty frame), so a listed period with no new rows ends empty while
+    unlisted periods are left untouched. The whole call can be repeated after
+    a failure and ends with the same table.
     """
     by = list(by)
     if periods is not None:
@@ -35,7 +36,9 @@ def write_periods(df: DataFrame, path: str, by: Sequence[str],
         data_cols = [c for c in df.columns if c not in by]
         empty = df.sparkSession.createDataFrame([], df.select(*data_cols).schema)
         for values in periods:
-            empty.write.mode("overwrite").format(fmt).save(_partition_folder(path, by, values))
+            folder = _partition_folder(path, by, values)
+            if path_exists(df.sparkSession, folder):
+                empty.write.mode("overwrite").format(fmt).save(folder)
         cond = None
         for values in periods:
             term = None
@@ -51,6 +54,13 @@ def write_periods(df: DataFrame, path: str, by: Sequence[str],
        .format(fmt).partitionBy(*by).save(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
                 fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write a serving table range-partitioned and sorted by its key.
