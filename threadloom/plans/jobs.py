@@ -166,6 +166,16 @@ def reply_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.reply_reciprocity(edges_of(spark, data_dir))
 
 
+def reply_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from threadloom.operators import threads
+    return threads.reply_components(edges_of(spark, data_dir))
+
+
+def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    from threadloom.operators import threads
+    return threads.comment_thread_depth(tables.raw_comments(spark, data_dir))
+
+
 def sample_reply_graph(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                        seed: int = 0) -> DataFrame:
     return graphs.sample_reply_graph(edges_of(spark, data_dir), fraction, seed)
