@@ -410,3 +410,46 @@ def forum_batch_run(spark: SparkSession, data_dir: str, months: Sequence[Sequenc
     root = out_dir or scratch_path(spark, "batch")
     return batch.forum_batch_run(spark, tables.raw_posts(spark, data_dir), tables.raw_comments(spark, data_dir),
                                  root, months)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _landing(data_dir: str, name: str) -> str:
+    """Stream source for one landed table: its folder, limited to the table's files."""
+    return f"{data_dir}::{name}.parquet"
+
+
+def stream_clean_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from threadloom.streaming import jobs as sj
+    return sj.stream_clean_comments(spark, _landing(data_dir, "raw_comments"), out_dir)
+
+
+def stream_ingest_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from threadloom.streaming import jobs as sj
+    return sj.stream_ingest_dump_lines(spark, _landing(data_dir, "dump_lines"), out_dir)
+
+
+def stream_dedup_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from threadloom.streaming import jobs as sj
+    return sj.stream_dedup_comments(spark, _landing(data_dir, "raw_comments"), out_dir)
+
+
+def stream_activity_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from threadloom.streaming import jobs as sj
+    return sj.stream_activity_counts(spark, _landing(data_dir, "raw_comments"), out_dir)
+
+
+def stream_reply_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from threadloom.streaming import jobs as sj
+    return sj.stream_reply_edges(spark, _landing(data_dir, "raw_posts"),
+                                 _landing(data_dir, "raw_comments"), out_dir)
+
+
+def stream_daily_community_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from threadloom.streaming import jobs as sj
+    return sj.stream_daily_community_activity(spark, _landing(data_dir, "raw_comments"), out_dir)
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from threadloom.streaming import jobs as sj
+    return sj.stream_user_sessions(spark, _landing(data_dir, "raw_comments"), out_dir)
