@@ -260,6 +260,18 @@ def community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.community_clusters(yearly_graph_of(spark, data_dir))
 
 
+def community_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    from threadloom.operators import recommend
+    counts = cm.activity_counts(activity_of(spark, data_dir), ["year"])
+    graph = cm.mirror_pairs(cm.community_pairs(counts, ["year"]), ["year"])
+    return recommend.community_recommendations(counts, graph, k)
+
+
+def community_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from threadloom.operators import recommend
+    return recommend.community_embeddings(cm.activity_counts(activity_of(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_community_users(spark: SparkSession, data_dir: str) -> DataFrame:
