@@ -43,6 +43,8 @@ DAMPING = 0.85
 ROUNDS = 25
 # A source is split out of the co-partitioned join when it has more links than this.
 HOT_SOURCE_MIN_LINKS = 50_000
+# Links per partition of the ranking loop when the partition count follows the data.
+LINKS_PER_PARTITION = 2_000_000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -50,20 +52,24 @@ def _partitions(df: DataFrame) -> int:
 
 
 @contextmanager
-def fixed_partitioning(spark) -> Iterator[None]:
-    """Plan without adaptive execution while a loop relies on co-partitioned checkpoints.
+def fixed_partitioning(spark, partitions: int) -> Iterator[None]:
+    """Plan without adaptive execution, with ``partitions`` shuffle partitions, while a loop runs.
 
     A checkpoint taken under adaptive execution does not record how its rows
-    are partitioned, which would make every round shuffle the links again.
-    Skew is handled explicitly by the hot-source split instead.
+    are partitioned, which would make every round shuffle the links again;
+    and each round's aggregation must produce exactly as many partitions as
+    the links have for the next join to need no exchange. Skew is handled
+    explicitly by the hot-source split instead.
     """
-    key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
 
 
 def pagerank(edges: DataFrame, by: Sequence[str] = PERIOD, rounds: int = ROUNDS,
@@ -73,9 +79,9 @@ def pagerank(edges: DataFrame, by: Sequence[str] = PERIOD, rounds: int = ROUNDS,
     by = list(by)
     spark = edges.sparkSession
     checkpoint_root(spark)
-    with fixed_partitioning(spark):
+    with fixed_partitioning(spark, partitions or _partitions(edges)):
         return _rank_rounds(edges, by, rounds, checkpoint_every, hot_source_min_links,
-                            max_hot_sources, partitions or _partitions(edges))
+                            max_hot_sources, partitions or _partitions(edges), partitions is None)
 
 
 def _views(spark, **frames: DataFrame) -> dict[str, str]:
@@ -89,7 +95,7 @@ def _views(spark, **frames: DataFrame) -> dict[str, str]:
 
 
 def _rank_rounds(edges: DataFrame, by: list[str], rounds: int, checkpoint_every: int,
-                 hot_source_min_links: int, max_hot_sources: int, n: int) -> DataFrame:
+                 hot_source_min_links: int, max_hot_sources: int, n: int, size_to_data: bool) -> DataFrame:
     spark = edges.sparkSession
     keys = ", ".join(by)
     on = " AND ".join(f"l.{c} = r.{c}" for c in by)
@@ -105,6 +111,9 @@ def _rank_rounds(edges: DataFrame, by: list[str], rounds: int, checkpoint_every:
         JOIN {v['out']} AS r ON {on} AND l.src = r.src""")
 
     hot = hot_keys(out, [*by, "src"], "links", hot_source_min_links, max_hot_sources)
+    if size_to_data:
+        n = max(1, min(n, -(-hot.total // LINKS_PER_PARTITION)))
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
     if hot.any:
         v.update(_views(spark, links=links, hot=hot.keys))
         semi = f"LEFT SEMI JOIN {v['hot']} AS r ON {on} AND l.src = r.src"

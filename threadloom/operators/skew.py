@@ -28,6 +28,7 @@ class HotKeys:
     threshold: int
     count: int
     keys: DataFrame | None
+    total: int = 0
 
     @property
     def any(self) -> bool:
@@ -45,6 +46,6 @@ def hot_keys(sizes: DataFrame, key_cols: Sequence[str], size_col: str,
     total, biggest = sizes.agg(F.sum(size_col), F.max(size_col)).first()
     threshold = max(int(min_rows), int(math.ceil((total or 0) / max(1, max_keys))))
     if biggest is None or biggest <= threshold:
-        return HotKeys(threshold=threshold, count=0, keys=None)
+        return HotKeys(threshold=threshold, count=0, keys=None, total=int(total or 0))
     keys = materialize(sizes.where(F.col(size_col) > threshold).select(*key_cols, size_col))
-    return HotKeys(threshold=threshold, count=keys.count(), keys=keys)
+    return HotKeys(threshold=threshold, count=keys.count(), keys=keys, total=int(total or 0))
