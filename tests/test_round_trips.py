@@ -118,3 +118,14 @@ def test_reading_dump_files_names_the_file(spark):
         f.write('{"author": "a"}\n')
     rows = dumps.read_dump_files(spark, os.path.join(folder, "RC_2016-02")).collect()
     assert [(r["file"], r["line"]) for r in rows] == [("RC_2016-02", '{"author": "a"}')]
+
+
+def test_batch_rerun_and_restart_give_the_same_history(spark, sf_small):
+    root = os.path.join(_scratch(), "forum")
+    first = rows_of(jobs.forum_batch_run(spark, sf_small, out_dir=root))
+    again = rows_of(jobs.forum_batch_run(spark, sf_small, out_dir=root))
+    assert_same_bag(again, first)
+    rerun = rows_of(jobs.forum_batch_run(spark, sf_small, months=[(2015, 3), (2016, 6)], out_dir=root))
+    assert_same_bag(rerun, first)
+    fresh = rows_of(jobs.rank_history(spark, sf_small))
+    assert_same_bag(first, fresh)
