@@ -74,3 +74,44 @@ def test_running_counts_restart_keeps_totals(spark, sf_small):
 def test_data_root_has_every_scale():
     for scale in ("sf0.001", "sf0.01", "sf0.1", "odd"):
         assert os.path.isdir(os.path.join(data_root(), scale))
+
+
+def test_sample_keeps_exactly_the_edges_between_sampled_users(spark, sf_small):
+    from threadloom.operators import graphs
+    edges = jobs.edges_of(spark, sf_small)
+    sample = jobs.sample_reply_graph(spark, sf_small, fraction=0.3, seed=11)
+    users = (edges.select(F.col("src").alias("u")).union(edges.select(F.col("dst").alias("u"))).distinct()
+             .where(graphs.sample_fraction_key(11, "u") < 0.3))
+    kept = {r["u"] for r in users.collect()}
+    expected = [tuple(r) for r in edges.collect() if r["src"] in kept and r["dst"] in kept]
+    assert_same_bag(rows_of(sample, ["year", "month", "src", "dst"]), expected)
+    assert rows_of(jobs.sample_reply_graph(spark, sf_small, fraction=0.3, seed=11)) == rows_of(sample)
+
+
+def test_user_estimates_are_close_and_exact_when_small(spark, sf_mid):
+    est = {(r["year"], r["month"], r["community"]): r["users_estimate"]
+           for r in jobs.approx_community_users(spark, sf_mid).collect()}
+    exact = {(r["year"], r["month"], r["community"]): r["active_users"]
+             for r in jobs.community_active_users(spark, sf_mid).collect()}
+    assert est.keys() == exact.keys()
+    for k, n in exact.items():
+        if n <= 100:
+            assert est[k] == n
+        else:
+            assert abs(est[k] - n) <= 0.05 * n
+
+
+def test_rank_quantiles_sit_at_their_rank_positions(spark, sf_small):
+    monthly = jobs.monthly_ranks(spark, sf_small, rounds=3)
+    from threadloom.operators import approx
+    quantiles = {(r["year"], r["month"]): r for r in approx.rank_quantiles(monthly).collect()}
+    by_period = {}
+    for r in monthly.collect():
+        by_period.setdefault((r["year"], r["month"]), []).append(r["rank"])
+    for period, values in by_period.items():
+        n = len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            value = quantiles[period][col]
+            not_above = sum(1 for v in values if v <= value)
+            strictly_below = sum(1 for v in values if v < value)
+            assert strictly_below - 0.01 * n - 1 <= q * n <= not_above + 0.01 * n + 1
