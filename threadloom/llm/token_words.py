@@ -32,6 +32,8 @@ class WordVocabulary:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         model = json.loads(definition)
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         model = model["model"]
@@ -84,6 +86,15 @@ class WordVocabulary:
             return _WORD.findall(unit)
         return [unit[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(unit)]
 
+    def encode_units(self, units: list) -> list[list[int]]:
+        """The ids of each unit. The library normalises again, so it gets only units that this leaves alone."""
+        plain = [i for i, u in enumerate(units) if isinstance(u, str) and _PLAIN.fullmatch(u)]
+        out = [None] * len(units)
+        for i, e in zip(plain, self.tokenizer.encode_batch_fast([units[i] for i in plain], add_special_tokens=False)):
+            out[i] = e.ids
+        return [ids if ids is not None else [u] if isinstance(u, int)
+                else [k for w in self.words(u) for k in self.merge(w.encode())] for u, ids in zip(units, out)]
+
 
 def numbered(units: Iterable, known: dict) -> list[int]:
     """The number of each unit in ``known``, which gets the new ones."""
