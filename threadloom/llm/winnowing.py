@@ -27,13 +27,14 @@ _LAST = 2**POSITION_BITS - 1
 def gram_hashes(text: Column, gram: int = GRAM) -> Column:
     """An entry for the gram of each word start, in the order of the text.
 
-    Words start after white space, and after every character of scripts that put
-    no blanks between words. A gram that reaches the end of the text is shorter.
+    Words start after white space; each character of a script that puts no
+    blanks between words is a word. A gram that reaches the end of the text is shorter.
     """
-    after_word = r"(?<![^\s\u0E00-\u0EFF\u2E80-\uFFFF])"  # not after a character of a script with blanks
-    grams = F.regexp_extract_all(text, F.lit(rf"(?s){after_word}(?=(\S.{{0,{gram - 1}}}))"), F.lit(1))
+    unspaced = r"([\u0E00-\u0EFF\u2E80-\uFFEF])"
+    spaced = F.when(text.rlike(unspaced), F.regexp_replace(text, unspaced, r"$1 ")).otherwise(text)
+    grams = F.regexp_extract_all(spaced, F.lit(rf"(?s)(?<![^\s])(?=(\S.{{0,{gram - 1}}}))"), F.lit(1))
     return F.transform(grams, lambda g, i: F.xxhash64(g).bitwiseAND(F.lit(~_LAST)).bitwiseOR(
-        F.lit(_LAST) - i.cast("long") % (_LAST + 1)))
+        (F.lit(_LAST) - i).bitwiseAND(F.lit(_LAST))))
 
 
 def _with(value: Column, compute: Callable[[Column], Column]) -> Column:
