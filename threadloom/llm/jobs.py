@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threadloom.llm import (bpe_transducer, language_mixture, near_duplicates, quality_classifier, quality_rules,
                             source_mixing, token_store, web_archive)
+from threadloom.session import materialize
 from threadloom.sources.tables import table_path
 
 
@@ -83,8 +84,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule counts of each document and whether it is kept."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    statistics = materialize(quality_rules.rule_statistics(read(spark, data_dir, "documents"), keep=["doc_id"]))
     labels = read(spark, data_dir, "labels").select("doc_id", "quality")
-    labelled = quality_rules.rule_statistics(docs.join(labels, "doc_id"), keep=["quality"])
-    judged = quality_rules.judge_documents(docs, quality_rules.fit_rules(labelled), keep=["doc_id"])
-    return judged.select("doc_id", *quality_rules.COUNTS[:5], "base_failed", "kept", "path_length")
+    forest = quality_rules.fit_rules(statistics.join(labels, "doc_id"))
+    return (quality_rules.judge_documents(statistics, forest)
+            .select("doc_id", *quality_rules.COUNTS[:5], "base_failed", "kept", "path_length"))

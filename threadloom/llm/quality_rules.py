@@ -10,12 +10,14 @@ calibrated on labelled rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadloom.llm.textbatch import WORD_BREAK, map_texts, mix, shingle_hashes, span_hashes, word_spans
 
@@ -176,15 +178,16 @@ def fit_rules(labelled: DataFrame, label: str = "quality", sample: int = 50_000,
     return IsolationForest(forest.statistic, forest.value, forest.length, float(cuts[best]))
 
 
-def judge_documents(df: DataFrame, forest: IsolationForest, text: str = "text",
-                    keep: Sequence[str] | None = None) -> DataFrame:
-    """Add the counts of rule_statistics, path_length, base_failed and kept to each row."""
-    shared = df.sparkSession.sparkContext.broadcast(forest)
+def judge_documents(statistics: DataFrame, forest: IsolationForest) -> DataFrame:
+    """Add path_length, base_failed and kept to rows with the counts of rule_statistics."""
+    shared = statistics.sparkSession.sparkContext.broadcast(forest)
+    rows = statistics.drop("path_length", "base_failed", "kept")
+    schema = T.StructType([*rows.schema, T.StructField("path_length", T.DoubleType())])
 
-    def compute(data: np.ndarray, at: np.ndarray):
-        counts = rule_counts(data, at)
-        return [*counts, shared.value.path_lengths(_shares(counts))]
+    def run(batches: Iterable[pa.RecordBatch]):
+        for batch in batches:
+            table = _shares([batch.column(c).to_numpy() for c in COUNTS])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.path_lengths(table))], schema.names)
 
-    judged = map_texts(df.drop("base_failed", "kept"), text, f"{STATISTICS}, path_length double", compute, keep)
-    return (judged.withColumn("base_failed", failed_basics())
+    return (rows.mapInArrow(run, schema).withColumn("base_failed", failed_basics())
             .withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= forest.threshold)))
