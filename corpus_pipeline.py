@@ -21,7 +21,7 @@ LEAST_LANGUAGE_SHARE = 0.4
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, finds more likely good than bad."""
     labels = jobs.read(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality_classifier.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_classifier.fit_quality(quality_classifier.labelled_texts(docs, labels))
     scored = quality_classifier.score_quality(docs, model, output="_quality")
     return scored.where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
 

@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, data_dir: str, least: float = 0.7) ->
     """The chance that each document is of good quality."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality_classifier.fit_quality(docs.where(~held_out()).join(labels, "doc_id"))
+    model = quality_classifier.fit_quality(quality_classifier.labelled_texts(docs, labels.where(~held_out())))
     scored = quality_classifier.score_quality(docs, model, keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= least).cast("int").alias("predicted"))

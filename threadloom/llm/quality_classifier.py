@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.llm.textbatch import map_texts, mix, shingle_hashes, span_hashes, text_slices, word_spans
+from threadloom.session import materialize
 
 BITS = 17
 LEVELS = 8
@@ -94,6 +95,18 @@ def text_features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (np.concatenate(features) if features else np.zeros(0, np.int64)), np.cumsum(counts)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id",
+                   text: str = "text", sample: int = 12_000, seed: int = 1) -> DataFrame:
+    """The (text, label) rows of at most ``sample`` labels of 0 or 1, those with the smallest hashes of their id.
+
+    The sample is small enough to be sent to every task, so the texts of all
+    other documents stay where they are.
+    """
+    chosen = (labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, label)
+              .orderBy(F.xxhash64(id_col, F.lit(seed)), id_col, label).limit(sample))
+    return materialize(docs.select(id_col, text).join(F.broadcast(chosen), id_col).select(text, label))
+
+
 def _class_counts(labelled: DataFrame, text: str, label: str) -> np.ndarray:
     """How many texts of class 0 and of class 1 have each indicator; the last entry counts the texts."""
     size = 1 << BITS
