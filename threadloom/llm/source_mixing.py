@@ -55,7 +55,7 @@ def apportion(parties: DataFrame, groups: Sequence[str], party: Sequence[str], v
     """Give each group's seats to its parties by highest quotients: votes over 1, 3, 5, ...
 
     Rounding votes over the standard divisor seats all quotients above one
-    level. What is missing to (or beyond) the group's number of seats is given
+    level. Of equal quotients those of the first parties win. What is missing to (or beyond) the group's number of seats is given
     by the next highest (taken by the lowest) quotients, of which each party
     needs only as many as its share of them.
     """
@@ -64,7 +64,8 @@ def apportion(parties: DataFrame, groups: Sequence[str], party: Sequence[str], v
                .withColumn("_had", F.when(F.col("_all") > 0, F.floor(F.col(votes) * F.col(seats) / F.col("_all") + 0.5))
                            .otherwise(0).cast("long"))
                .withColumn("_open", F.when(F.col("_all") > 0, F.col(seats) - F.sum("_had").over(group)).otherwise(0))
-               .withColumn("_parties", F.count(F.lit(1)).over(group)))
+               .withColumn("_parties", F.count(F.lit(1)).over(group))
+               .withColumn("_place", F.row_number().over(group.orderBy(*party))))
     number = F.ceil(F.col(votes) * (F.abs("_open") + F.col("_parties")) / F.col("_all")) + 1
     step = F.explode(F.when(F.col("_open") == 0, F.array(F.lit(0)))
                      .otherwise(F.sequence(F.lit(1), number.cast("int"))))
@@ -72,9 +73,8 @@ def apportion(parties: DataFrame, groups: Sequence[str], party: Sequence[str], v
     quotient = F.col(votes) / F.when(adding, 2 * (F.col("_had") + F.col("_step")) - 1).otherwise(
         2 * (F.col("_had") - F.col("_step") + 1) - 1)
     usable = adding | (F.col("_step") <= F.col("_had"))
-    keys = [F.col(c) for c in party]
     order = Window.partitionBy(*groups).orderBy((~usable).cast("int"), F.when(adding, -quotient).otherwise(quotient),
-                                                *keys, "_step")
+                                                F.when(adding, F.col("_place")).otherwise(-F.col("_place")), "_step")
     chosen = (rounded.withColumn("_step", step)
               .withColumn("_moved", ((F.row_number().over(order) <= F.abs("_open")) & (F.col("_step") > 0)).cast("long")))
     kept = [c for c in parties.columns if c not in (*groups, *party)]

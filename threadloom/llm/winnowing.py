@@ -48,12 +48,12 @@ def winnow(entries: Column, window: int = WINDOW) -> Column:
     The first windows begin before the text, so that a short text keeps
     several entries.
     """
-    smallest = F.concat(F.array_repeat(F.lit(None).cast("long"), window - 1), entries)
-    width = 1
+    def widen(smallest: Column, width: int) -> Column:
+        return _with(smallest, lambda s: F.zip_with(s, F.slice(s, width + 1, F.size(s)), lambda a, b: F.least(a, b)))
+
+    smallest, width = F.concat(F.array_repeat(F.lit(None).cast("long"), window - 1), entries), 1
     while width < window:
-        smallest = _with(smallest, lambda s, width=width: F.zip_with(
-            s, F.slice(s, width + 1, F.size(s)), lambda a, b: F.least(a, b)))
-        width *= 2
+        smallest, width = widen(smallest, width), 2 * width
     return _with(smallest, lambda s: F.array_distinct(F.slice(s, 1, F.size(s) - (window - 1))))
 
 
