@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from threadloom.llm import bpe_transducer, shared_files, source_mixing, token_store, transcripts, web_archive, winnowing
 from threadloom.llm.jobs import word_vocabulary
-from threadloom.llm.token_words import WordVocabulary
+from threadloom.llm.token_words import WordVocabulary, encode_slice
 
 
 @pytest.fixture(scope="module")
@@ -211,8 +211,7 @@ def test_vocabulary_splits_like_the_library(definition):
     vocabulary = WordVocabulary(definition)
     for code in [*range(0x250), 0x3A3, 0x65E5]:
         text = f"a{chr(code)}1{chr(code)}. {chr(code)}"
-        ids = [k for unit in vocabulary.encode_units(vocabulary.units(text)) for k in unit]
-        assert ids == vocabulary.tokenizer.encode(text, add_special_tokens=False).ids, hex(code)
+        assert encode_slice(vocabulary, [text]).ids.tolist() == vocabulary.tokenizer.encode(text, add_special_tokens=False).ids, hex(code)
 
 
 def test_vocabulary_path_comes_from_the_environment():

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadloom.llm.textbatch import text_slices
-from threadloom.llm.token_words import WordVocabulary, numbered
+from threadloom.llm.token_words import IdTable, WordVocabulary, encode_slice, word_ids
 from threadloom.session import scratch_path
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 _PARTS = (("arcs", np.int64), ("targets", np.int32), ("before", np.int32), ("final", np.uint8),
           ("starts", np.int32), ("ids", np.int32))
 
@@ -164,46 +164,37 @@ def encode_texts(df: DataFrame, definition: str, text: str = "text", keep: Seque
     ``definition`` is the vocabulary's JSON text and ``lexicon`` the number of
     frequent words to compile. Special strings inside a text become their ids.
     """
-    vocabulary = WordVocabulary(definition)
-    outputs = {w.encode(): vocabulary.merge(w.encode()) for w in frequent_words(df, text, definition, lexicon)}
+    frequent = [w.encode() for w in frequent_words(df, text, definition, lexicon)]
+    ids, bounds = WordVocabulary(definition).merge(frequent)
+    outputs = {w: ids[a:b].tolist() for w, a, b in zip(frequent, bounds[:-1], bounds[1:])}
     file = publish_transducer(df.sparkSession, WordTransducer.compile(outputs))
     shared = df.sparkSession.sparkContext.broadcast(definition)
     passed = [f for f in df.schema if f.name.lower() != output.lower() and (keep is None or f.name in keep)]
     schema = T.StructType([*passed, T.StructField(output, T.ArrayType(T.IntegerType(), False))])
 
     def run(batches: Iterable[pa.RecordBatch]):
-        vocabulary, words = WordVocabulary(shared.value), WordTransducer.map_file(SparkFiles.get(file))
-        starts, ids = words.parts["starts"], words.parts["ids"]
+        vocabulary, transducer = WordVocabulary(shared.value), WordTransducer.map_file(SparkFiles.get(file))
+
+        def look_up(vocabulary: WordVocabulary, words: Sequence[str | int]) -> IdTable:
+            places = transducer.places([w.encode() if isinstance(w, str) else b"" for w in words])
+            rest = np.flatnonzero(places < 0)
+            merged = word_ids(vocabulary, [words[i] for i in rest])
+            ids, known = transducer.parts["ids"], np.maximum(places, 0)
+            starts = transducer.parts["starts"].astype(np.int64)
+            begin, size = starts[known], starts[np.minimum(known + 1, len(starts) - 1)] - starts[known]
+            begin[rest], size[rest] = len(ids) + merged.starts, merged.sizes
+            return IdTable(np.concatenate((ids, merged.ids)), begin, size)
+
         for rows, _, _ in text_slices(batches, text, SLICE_BYTES):
-            units: dict = {}
-            texts = [np.array(numbered(vocabulary.units(x or ""), units), np.int64) for x in rows.column(text).to_pylist()]
-            known: dict = {}
-            parts = [numbered(vocabulary.words(u), known) if isinstance(u, str) else [-u - 1] for u in units]
-            encoded = [w.encode() for w in known]
-            tokens = [ids[starts[p]:starts[p + 1]].tolist() if p >= 0 else vocabulary.merge(w)
-                      for p, w in zip(words.places(encoded).tolist(), encoded)]
-            of_unit = [[k for w in part for k in (tokens[w] if w >= 0 else [-w - 1])] for part in parts]
-            values, bounds = gather(of_unit, texts)
-            column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
+            table = encode_slice(vocabulary, rows.column(text).to_pylist(), look_up)
+            column = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(table.sizes))), pa.int32()),
+                                              pa.array(table.ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*(rows.column(f.name) for f in passed), column], schema.names)
 
     needed = [c for c in df.columns if c == text or c in {f.name for f in passed}]
     return df.select(*needed).mapInArrow(run, schema)
 
 
-def gather(lists: Sequence[Sequence[int]], texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ids, given the ids of every unit and the texts as unit numbers: all ids and the texts' offsets."""
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    flat = np.fromiter((k for x in lists for k in x), np.int32, int(sizes.sum()))
-    begin = np.cumsum(sizes) - sizes
-    order = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-    number = sizes[order]
-    ends = np.cumsum(number)
-    place = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - number - begin[order], number)
-    bounds = np.cumsum([0, *map(len, texts)])
-    return flat[place], np.concatenate(([0], ends))[bounds]
-
-
 def decode_ids(df: DataFrame, definition: str, ids: str = "token_ids", keep: Sequence[str] | None = None,
                output: str = "decoded") -> DataFrame:
     """Add the text of each row's token ids: the tokens as the vocabulary writes them, joined by blanks."""

@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadloom.llm.bpe_transducer import SLICE_BYTES, gather
+from threadloom.llm.bpe_transducer import SLICE_BYTES
 from threadloom.llm.shared_files import read_all, write_new
 from threadloom.llm.textbatch import text_slices
-from threadloom.llm.token_words import WordVocabulary, numbered
+from threadloom.llm.token_words import WordVocabulary, encode_slice
 from threadloom.session import materialize, scratch_path
 
 MAGIC = b"TLTOKEN1"
@@ -83,7 +83,7 @@ class TokenFile:
 
 
 def write_tokens(df: DataFrame, definition: str, folder: str | None = None, id_col: str = "doc_id", text: str = "text",
-                 end_id: int | None = None, file_ids: int = 32_000_000) -> DataFrame:
+                 end_id: int | None = None, file_ids: int = 8_000_000) -> DataFrame:
     """Encode whole texts and write their ids in ascending order of ``id_col``.
 
     ``definition`` is the JSON text of a word-level byte-pair vocabulary;
@@ -99,8 +99,6 @@ def write_tokens(df: DataFrame, definition: str, folder: str | None = None, id_c
     def run(batches: Iterable[pa.RecordBatch]):
         vocabulary = WordVocabulary(shared.value)
         bits = max(int(len(vocabulary.tokens) - 1).bit_length(), *(k.bit_length() for k in closing), 1)
-        known: dict = {-1: 0}
-        encoded: list[list[int]] = [closing]
         held: list[tuple] = []
         size = number = 0
 
@@ -115,13 +113,11 @@ def write_tokens(df: DataFrame, definition: str, folder: str | None = None, id_c
                 ["file", "first_id", "part", "n_ids"])
 
         for rows, _, _ in text_slices(batches, "text", SLICE_BYTES):
-            if len(known) > 300_000:
-                known, encoded = {-1: 0}, [closing]
-            texts = [np.array([*numbered(vocabulary.units(x or ""), known), 0], np.int64)
-                     for x in rows.column("text").to_pylist()]
-            encoded += vocabulary.encode_units(list(known)[len(encoded):])
-            ids, bounds = gather(encoded, texts)
-            held.append((rows.column("id").to_numpy(), np.diff(bounds), ids))
+            table = encode_slice(vocabulary, rows.column("text").to_pylist())
+            ids, lengths = table.ids, table.sizes
+            if closing:
+                ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+            held.append((rows.column("id").to_numpy(), lengths, ids))
             size += len(ids)
             if size >= file_ids:
                 yield flush()

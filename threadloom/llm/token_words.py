@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -43,30 +45,49 @@ class WordVocabulary:
         for token, k in [*vocabulary.items(), *special.items()]:
             self.tokens[k] = token
         symbols = _byte_symbols()
-        self.inner = [vocabulary[s] for s in symbols]
-        self.final = [vocabulary[s + end] for s in symbols]
-        self.merges = {}
-        for rank, (a, b) in enumerate(model["merges"]):
-            self.merges[vocabulary[a], vocabulary[b]] = rank, vocabulary[a + b]
+        self.inner = np.array([vocabulary[x] for x in symbols])
+        self.final = np.array([vocabulary[x + end] for x in symbols])
+        merges = model["merges"]
+        pairs = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in merges])
+        self.ranks = np.argsort(pairs)
+        self.pairs, self.unranked = pairs[self.ranks], len(merges)
+        self.merged = np.array([vocabulary[a + b] for a, b in merges])
         self.split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
-    def merge(self, word: bytes) -> list[int]:
-        """The ids of one word: the pair of lowest rank merges wherever it stands, until no pair is left."""
-        ids = [*map(self.inner.__getitem__, word[:-1]), self.final[word[-1]]]
-        while len(ids) > 1:
-            best = min((self.merges[p] for p in zip(ids, ids[1:]) if p in self.merges), default=None)
-            if best is None:
-                break
-            merged, i = [], 0
-            while i < len(ids):
-                if i + 1 < len(ids) and self.merges.get((ids[i], ids[i + 1])) == best:
-                    merged.append(best[1])
-                    i += 2
-                else:
-                    merged.append(ids[i])
-                    i += 1
-            ids = merged
-        return ids
+    def merge(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words and the words' offsets in them.
+
+        In each round the pair of lowest rank of every word merges wherever it
+        stands; a word without such a pair is complete.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ids, owner = self.inner[data], np.repeat(np.arange(len(words)), lengths)
+        last = (np.cumsum(lengths) - 1)[lengths > 0]
+        ids[last] = self.final[data[last]]
+        done = []
+        while len(ids):
+            pairs = ids[:-1] << 32 | ids[1:]
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            rank = np.full(len(ids), self.unranked)
+            rank[:-1] = np.where((self.pairs[at] == pairs) & (owner[1:] == owner[:-1]), self.ranks[at], self.unranked)
+            first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+            size = np.diff(np.append(first, len(ids)))
+            best = np.repeat(np.minimum.reduceat(rank, first), size)
+            open_ = best < self.unranked
+            done.append((owner[~open_], ids[~open_]))
+            ids, owner, hit = ids[open_], owner[open_], (rank == best)[open_]
+            rank = rank[open_]
+            # In a run such as a a a the pairs overlap; every second one merges, from the left.
+            index = np.arange(len(ids))
+            begin = np.maximum.accumulate(np.where(hit & ~np.concatenate(([False], hit[:-1])), index, 0)) if len(ids) else index
+            hit &= (index - begin) % 2 == 0
+            ids[hit] = self.merged[rank[hit]]
+            gone = np.concatenate(([False], hit[:-1])) if len(ids) else hit
+            ids, owner = ids[~gone], owner[~gone]
+        owner, ids = (np.concatenate([d[k] for d in done]) if done else np.zeros(0, np.int64) for k in (0, 1))
+        order = np.argsort(owner, kind="stable")
+        return ids[order].astype(np.int32), np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(words)))))
 
     def units(self, text: str) -> list:
         """The normalised text's pieces between white space; a special string is its id."""
@@ -86,17 +107,46 @@ class WordVocabulary:
             return _WORD.findall(unit)
         return [unit[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(unit)]
 
-    def encode_units(self, units: list) -> list[list[int]]:
-        """The ids of each unit. The library normalises again, so it gets only units that this leaves alone."""
-        plain = [i for i, u in enumerate(units) if isinstance(u, str) and _PLAIN.fullmatch(u)]
-        out = [None] * len(units)
-        for i, e in zip(plain, self.tokenizer.encode_batch_fast([units[i] for i in plain], add_special_tokens=False)):
-            out[i] = e.ids
-        return [ids if ids is not None else [u] if isinstance(u, int)
-                else [k for w in self.words(u) for k in self.merge(w.encode())] for u, ids in zip(units, out)]
 
 
 def numbered(units: Iterable, known: dict) -> list[int]:
     """The number of each unit in ``known``, which gets the new ones."""
     number = known.setdefault
     return [number(u, len(known)) for u in units]
+
+
+class IdTable(NamedTuple):
+    """Runs of ids: where each begins in ``ids`` and how many it has."""
+    ids: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def join(self, order: np.ndarray, bounds: np.ndarray) -> IdTable:
+        """Runs that are made of runs: ``order`` lists those of all new runs, ``bounds`` is each one's part of it."""
+        number = self.sizes[order]
+        ends = np.concatenate(([0], np.cumsum(number)))
+        place = np.arange(ends[-1]) - np.repeat(ends[:-1] - self.starts[order], number)
+        return IdTable(self.ids[place], ends[bounds[:-1]], np.diff(ends[bounds]))
+
+
+def word_ids(vocabulary: WordVocabulary, words: Sequence[str | int]) -> IdTable:
+    """The ids of distinct words, each merged anew; a special string is its id."""
+    special = {i: w for i, w in enumerate(words) if isinstance(w, int)}
+    ids, bounds = vocabulary.merge([b"" if i in special else w.encode() for i, w in enumerate(words)])
+    starts, sizes = bounds[:-1].copy(), np.diff(bounds)
+    starts[list(special)], sizes[list(special)] = len(ids) + np.arange(len(special)), 1
+    return IdTable(np.concatenate((ids, np.array(list(special.values()), np.int32))), starts, sizes)
+
+
+def encode_slice(vocabulary: WordVocabulary, texts: Iterable[str | None],
+                 look_up: Callable[[WordVocabulary, Sequence[str | int]], IdTable] = word_ids) -> IdTable:
+    """The ids of each text. Every distinct piece and word of the texts is worked on once."""
+    units: dict = {}
+    numbers = [np.array(numbered(vocabulary.units(t or ""), units), np.int32) for t in texts]
+    words: dict = {}
+    parts = [numbered(vocabulary.words(u) if isinstance(u, str) else (u,), words) for u in units]
+    table = look_up(vocabulary, list(words))
+    for lists in (parts, numbers):
+        bounds = np.cumsum([0, *map(len, lists)])
+        table = table.join(np.fromiter(chain.from_iterable(lists), np.int64, int(bounds[-1])), bounds)
+    return table
