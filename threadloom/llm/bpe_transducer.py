@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadloom.llm.textbatch import text_slices
-from threadloom.llm.token_words import IdTable, WordVocabulary, encode_slice, word_ids
+from threadloom.llm.token_words import IdTable, WordVocabulary, encode_slice, token_strings, word_ids
 from threadloom.session import scratch_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _PARTS = (("arcs", np.int64), ("targets", np.int32), ("before", np.int32), ("final", np.uint8),
           ("starts", np.int32), ("ids", np.int32))
 
@@ -203,10 +203,10 @@ def decode_ids(df: DataFrame, definition: str, ids: str = "token_ids", keep: Seq
     schema = T.StructType([*passed, T.StructField(output, T.StringType())])
 
     def run(batches: Iterable[pa.RecordBatch]):
-        tokens = pa.array(WordVocabulary(shared.value).tokens, pa.string())
+        tokens = pa.array(token_strings(shared.value), pa.string())
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                rows = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 200):
+                rows = batch.slice(first, 200)
                 lists = rows.column(ids)
                 written = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), tokens.take(lists.flatten()))
                 column = pc.fill_null(pc.binary_join(written, " "), "")

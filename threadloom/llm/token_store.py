@@ -83,7 +83,7 @@ class TokenFile:
 
 
 def write_tokens(df: DataFrame, definition: str, folder: str | None = None, id_col: str = "doc_id", text: str = "text",
-                 end_id: int | None = None, file_ids: int = 8_000_000) -> DataFrame:
+                 end_id: int | None = None, file_ids: int = 4_000_000) -> DataFrame:
     """Encode whole texts and write their ids in ascending order of ``id_col``.
 
     ``definition`` is the JSON text of a word-level byte-pair vocabulary;
@@ -98,7 +98,7 @@ def write_tokens(df: DataFrame, definition: str, folder: str | None = None, id_c
 
     def run(batches: Iterable[pa.RecordBatch]):
         vocabulary = WordVocabulary(shared.value)
-        bits = max(int(len(vocabulary.tokens) - 1).bit_length(), *(k.bit_length() for k in closing), 1)
+        bits = max((vocabulary.size - 1).bit_length(), *(k.bit_length() for k in closing), 1)
         held: list[tuple] = []
         size = number = 0
 

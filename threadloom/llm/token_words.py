@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 from itertools import chain
 from typing import NamedTuple
 
@@ -29,21 +30,27 @@ def _byte_symbols() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+def token_strings(definition: str) -> list[str]:
+    """The token of each id, as the vocabulary writes it."""
+    model = json.loads(definition)
+    named = {**model["model"]["vocab"], **{t["content"]: t["id"] for t in model["added_tokens"]}}
+    tokens = [""] * (max(named.values()) + 1)
+    for token, k in named.items():
+        tokens[k] = token
+    return tokens
+
+
 class WordVocabulary:
     """Tokens, merge ranks and special strings of a word-level byte-pair vocabulary, from its JSON text."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.definition = definition
         model = json.loads(definition)
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         model = model["model"]
         vocabulary, end = model["vocab"], model["end_of_word_suffix"]
         self.special = special
-        self.tokens = np.full(max([*vocabulary.values(), *special.values()]) + 1, "", object)
-        for token, k in [*vocabulary.items(), *special.items()]:
-            self.tokens[k] = token
+        self.size = max([*vocabulary.values(), *special.values()]) + 1
         symbols = _byte_symbols()
         self.inner = np.array([vocabulary[x] for x in symbols])
         self.final = np.array([vocabulary[x + end] for x in symbols])
@@ -54,6 +61,11 @@ class WordVocabulary:
         self.merged = np.array([vocabulary[a + b] for a, b in merges])
         self.split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's own tokenizer, which only texts outside plain characters need."""
+        return Tokenizer.from_str(self.definition)
+
     def merge(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of many words and the words' offsets in them.
 
