@@ -40,7 +40,8 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """Each (file, line) with its kind, period, parsed fields and refusal reason (NULL when kept)."""
     rec = F.from_json(F.col("line"), RECORD, JSON_OPTIONS)
     parsed = lines.select("file", "line", rec.alias("r"))
-    is_object = F.col("r").isNotNull() & F.col(f"r.{CORRUPT}").isNull() & F.trim("line").startswith("{")
+    is_object = F.col("r").isNotNull() & F.col(f"r.{CORRUPT}").isNull() & F.col("line").rlike(r"^\s*\{")
+    is_object &= F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1  # nothing after the object
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
               .when(F.col("r.author").isNull(), F.lit("no_author"))
               .when(F.col("r.author") == F.lit(DELETED_AUTHOR), F.lit("deleted_author")))

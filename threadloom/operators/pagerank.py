@@ -112,7 +112,7 @@ def _rank_rounds(edges: DataFrame, by: list[str], rounds: int, checkpoint_every:
 
     hot = hot_keys(out, [*by, "src"], "links", hot_source_min_links, max_hot_sources)
     if size_to_data:
-        n = max(1, min(n, -(-hot.total // LINKS_PER_PARTITION)))
+        n = max(1, -(-hot.total // LINKS_PER_PARTITION))
         spark.conf.set("spark.sql.shuffle.partitions", str(n))
     if hot.any:
         v.update(_views(spark, links=links, hot=hot.keys))

@@ -38,7 +38,7 @@ GROUP BY dump
 
 def manifest_coverage(manifest: DataFrame, raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
     """Months in the manifest or with dumps, whether listed, and their post and comment records."""
-    months = (manifest.select(F.trim("value").alias("v"))
+    months = (manifest.select(F.regexp_replace("value", r"^\s+|\s+$", "").alias("v"))
               .where(F.col("v").rlike(MANIFEST_PATTERN))
               .select(F.regexp_extract("v", MANIFEST_PATTERN, 1).cast("int").alias("year"),
                       F.regexp_extract("v", MANIFEST_PATTERN, 2).cast("int").alias("month"))

@@ -40,15 +40,17 @@ def edges_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean post table, written partitioned by year and month."""
     path = _out(spark, out_dir, "clean_posts")
-    sinks.write_periods(clean.clean_posts(tables.raw_posts(spark, data_dir)), path, PERIOD)
-    return spark.read.parquet(path).select(*clean.CLEAN_COLUMNS)
+    result = clean.clean_posts(tables.raw_posts(spark, data_dir))
+    sinks.write_periods(result, path, PERIOD)
+    return spark.read.schema(result.schema).parquet(path).select(*clean.CLEAN_COLUMNS)
 
 
 def clean_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean comment table, written partitioned by year and month."""
     path = _out(spark, out_dir, "clean_comments")
-    sinks.write_periods(clean.clean_comments(tables.raw_comments(spark, data_dir)), path, PERIOD)
-    return spark.read.parquet(path).select(*clean.CLEAN_COLUMNS)
+    result = clean.clean_comments(tables.raw_comments(spark, data_dir))
+    sinks.write_periods(result, path, PERIOD)
+    return spark.read.schema(result.schema).parquet(path).select(*clean.CLEAN_COLUMNS)
 
 
 def distinct_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,9 @@ def activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly reply edges, written partitioned by year and month."""
     path = _out(spark, out_dir, "reply_edges")
-    sinks.write_periods(edges_of(spark, data_dir), path, PERIOD)
-    return spark.read.parquet(path).select(*PERIOD, "src", "dst")
+    result = edges_of(spark, data_dir)
+    sinks.write_periods(result, path, PERIOD)
+    return spark.read.schema(result.schema).parquet(path).select(*PERIOD, "src", "dst")
 
 
 def link_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +98,9 @@ def yearly_ranks_from_edge_lines(spark: SparkSession, data_dir: str, out_dir: st
     """The yearly ranking job over delivered edge lists, written as Parquet per year."""
     path = _out(spark, out_dir, "yearly_ranks_from_edge_lines")
     monthly = pr.pagerank(graphs.parse_edge_lines(tables.edge_lines(spark, data_dir)))
-    sinks.write_periods(ranks.yearly_ranks(monthly), path, ["year"])
-    return spark.read.parquet(path).select("year", "name", "avg_rank")
+    result = ranks.yearly_ranks(monthly)
+    sinks.write_periods(result, path, ["year"])
+    return spark.read.schema(result.schema).parquet(path).select("year", "name", "avg_rank")
 
 
 def yearly_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +121,17 @@ def monthly_ranks(spark: SparkSession, data_dir: str, rounds: int = pr.ROUNDS) -
 def pagerank_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly ranks after 25 rounds, written partitioned by year and month."""
     path = _out(spark, out_dir, "monthly_ranks")
-    sinks.write_periods(monthly_ranks(spark, data_dir), path, PERIOD)
-    return spark.read.parquet(path).select(*PERIOD, "name", "rank")
+    result = monthly_ranks(spark, data_dir)
+    sinks.write_periods(result, path, PERIOD)
+    return spark.read.schema(result.schema).parquet(path).select(*PERIOD, "name", "rank")
 
 
 def yearly_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly average ranks, written as Parquet partitioned by year."""
     path = _out(spark, out_dir, "yearly_ranks")
-    sinks.write_periods(ranks.yearly_ranks(monthly_ranks(spark, data_dir)), path, ["year"])
-    return spark.read.parquet(path).select("year", "name", "avg_rank")
+    result = ranks.yearly_ranks(monthly_ranks(spark, data_dir))
+    sinks.write_periods(result, path, ["year"])
+    return spark.read.schema(result.schema).parquet(path).select("year", "name", "avg_rank")
 
 
 def monthly_rank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +144,7 @@ def rank_history(spark: SparkSession, data_dir: str, years: Sequence[int] = rank
     path = _out(spark, out_dir, "rank_history")
     history = ranks.rank_history(ranks.yearly_ranks(monthly_ranks(spark, data_dir)), years)
     sinks.write_keyed(history, path, ["name"])
-    return spark.read.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
 
 
 def top_users_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -219,8 +225,9 @@ def yearly_graph_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_graph_yearly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly similarity graph from pooled activity, written keyed by year and name."""
     path = _out(spark, out_dir, "community_graph_yearly")
-    sinks.write_keyed(yearly_graph_of(spark, data_dir), path, ["name", "neighbor"], partition_by=["year"])
-    return spark.read.parquet(path).select("year", "name", "neighbor", "weight", "shared_users")
+    result = yearly_graph_of(spark, data_dir)
+    sinks.write_keyed(result, path, ["name", "neighbor"], partition_by=["year"])
+    return spark.read.schema(result.schema).parquet(path).select("year", "name", "neighbor", "weight", "shared_users")
 
 
 def publish_community_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -228,7 +235,7 @@ def publish_community_maps(spark: SparkSession, data_dir: str, out_dir: str | No
     path = _out(spark, out_dir, "community_maps")
     maps = cm.adjacency_maps(cm.community_graph(activity_of(spark, data_dir), PERIOD))
     sinks.write_keyed(maps, path, ["name"], partition_by=PERIOD)
-    return spark.read.parquet(path).select(*PERIOD, "name", "adj")
+    return spark.read.schema(maps.schema).parquet(path).select(*PERIOD, "name", "adj")
 
 
 def top_neighbors(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
@@ -426,42 +433,43 @@ def forum_batch_run(spark: SparkSession, data_dir: str, months: Sequence[Sequenc
 
 # ---------------------------------------------------------------- streaming
 
-def _landing(data_dir: str, name: str) -> str:
-    """Stream source for one landed table: its folder, limited to the table's files."""
-    return f"{data_dir}::{name}.parquet"
+def _landing(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Stream source for one landed table: the table where it is a folder of files, else its one file."""
+    path = tables.table_path(data_dir, name)
+    return path if sinks.is_folder(spark, path) else f"{data_dir}::{name}.parquet"
 
 
 def stream_clean_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_clean_comments(spark, _landing(data_dir, "raw_comments"), out_dir)
+    return sj.stream_clean_comments(spark, _landing(spark, data_dir, "raw_comments"), out_dir)
 
 
 def stream_ingest_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_ingest_dump_lines(spark, _landing(data_dir, "dump_lines"), out_dir)
+    return sj.stream_ingest_dump_lines(spark, _landing(spark, data_dir, "dump_lines"), out_dir)
 
 
 def stream_dedup_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_dedup_comments(spark, _landing(data_dir, "raw_comments"), out_dir)
+    return sj.stream_dedup_comments(spark, _landing(spark, data_dir, "raw_comments"), out_dir)
 
 
 def stream_activity_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_activity_counts(spark, _landing(data_dir, "raw_comments"), out_dir)
+    return sj.stream_activity_counts(spark, _landing(spark, data_dir, "raw_comments"), out_dir)
 
 
 def stream_reply_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_reply_edges(spark, _landing(data_dir, "raw_posts"),
-                                 _landing(data_dir, "raw_comments"), out_dir)
+    return sj.stream_reply_edges(spark, _landing(spark, data_dir, "raw_posts"),
+                                 _landing(spark, data_dir, "raw_comments"), out_dir)
 
 
 def stream_daily_community_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_daily_community_activity(spark, _landing(data_dir, "raw_comments"), out_dir)
+    return sj.stream_daily_community_activity(spark, _landing(spark, data_dir, "raw_comments"), out_dir)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_user_sessions(spark, _landing(data_dir, "raw_comments"), out_dir)
+    return sj.stream_user_sessions(spark, _landing(spark, data_dir, "raw_comments"), out_dir)

@@ -89,7 +89,7 @@ def refresh_clean_comments(raw_comments: DataFrame, table_path: str, months: Ite
 
 def manifest_months(manifest: DataFrame) -> list[tuple[int, int]]:
     """The valid months of a month manifest (one '_YYYY-MM' per line), collected: at most one per month."""
-    rows = (manifest.select(F.trim("value").alias("v")).where(F.col("v").rlike(MANIFEST_PATTERN))
+    rows = (manifest.select(F.regexp_replace("value", r"^\s+|\s+$", "").alias("v")).where(F.col("v").rlike(MANIFEST_PATTERN))
             .select(F.regexp_extract("v", MANIFEST_PATTERN, 1).cast("int").alias("y"),
                     F.regexp_extract("v", MANIFEST_PATTERN, 2).cast("int").alias("m"))
             .distinct().collect())

@@ -61,6 +61,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any Hadoop file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory()
+
+
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
                 fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write a serving table range-partitioned and sorted by its key.

@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +122,9 @@ def replace_keyed_rows(batch: DataFrame, table: str, keys: Sequence[str], partit
             schema = T.StructType([batch.schema[c] for c in partition_by])
             wanted = spark.createDataFrame(touched, schema)
             current = spark.read.parquet(table).join(F.broadcast(wanted), list(partition_by), "left_semi")
-            kept = current.join(batch.select(*keys), list(keys), "left_anti")
+            changed = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+            kept = current.join(changed, same, "left_anti")
             merged = batch.unionByName(kept.select(*batch.columns))
         staging = scratch_path(spark, "upsert-staging")
         merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
