@@ -170,6 +170,27 @@ def test_winnowing_equals_brute_force(spark):
             assert r["all"][place] in r.kept
 
 
+def test_grams_begin_at_every_character(spark):
+    gram = winnowing.GRAM
+    texts = ["", "one", "x" * gram, "internationalisation considerations", "日本語😀のテキスト", "កម្ពុជាភាសាខ្មែរ",
+             "".join(chr(97 + i * i % 23) for i in range(2 * winnowing.PIECE + 9))]
+    grams = [[t[i:i + gram] for i in range(max(1, len(t) - gram + 1))] if t else [] for t in texts]
+    hashed = dict(spark.createDataFrame([(g,) for g in {g for gs in grams for g in gs}], "g string").select(
+        "g", F.xxhash64(F.encode("g", "UTF-32"))).collect())
+    found = frame(spark, texts).orderBy("doc_id").select(winnowing.gram_hashes(F.col("text")).alias("all"),
+                                                        winnowing.fingerprint(F.col("text")).alias("kept")).collect()
+    for r, gs in zip(found, grams):
+        assert [e >> winnowing.POSITION_BITS for e in r["all"]] == [hashed[g] >> winnowing.POSITION_BITS for g in gs]
+        ends = range(len(gs))
+        assert r.kept == list(dict.fromkeys(min(r["all"][max(0, e - winnowing.WINDOW + 1):e + 1]) for e in ends))
+
+
+def test_edits_inside_long_words_change_the_fingerprint(spark):
+    pair = [("internationalisation considerations notwithstanding", "international considered notwithheld")]
+    prints = [winnowing.fingerprint(F.col(c)) for c in "ab"]
+    assert spark.createDataFrame(pair, "a string, b string").select(winnowing.likeness(*prints)).first()[0] < 1
+
+
 def test_likeness_of_fingerprints(spark):
     words = [str(i * i % 1013) for i in range(600)]
     pairs = [("", None), ("a b", "a b"), (" ".join(words), " ".join(words[:400])), (" ".join(words), "x y z")]

@@ -1,10 +1,10 @@
 """Document fingerprints by winnowing, in DataFrame expressions alone.
 
-The k-gram at each word start (k characters, blanks and later words included)
-is hashed; a window slides over the hashes and keeps the smallest of each
-position, the rightmost of equal ones. Each kept hash carries its position.
-Two texts that share as many consecutive grams as a window holds are sure to
-share a fingerprint, and its positions tell where.
+The k-gram at every character (blanks included) is hashed; a window slides over
+the hashes and keeps the smallest of each position, the rightmost of equal ones.
+Each kept hash carries its position. Two texts that share a passage of at least
+``window + gram - 1`` characters are sure to share a fingerprint, and its
+positions tell where.
 
 A fingerprint entry is one 64-bit integer: the hash in the upper 38 bits, and
 below it the position counted down, which makes the rightmost of equal hashes
@@ -19,51 +19,71 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAM = 6
-WINDOW = 8
+WINDOW = 32
+#: Long texts are winnowed in pieces of so many grams, which bounds the memory that one text takes.
+PIECE = 4096
 POSITION_BITS = 26
 _LAST = 2**POSITION_BITS - 1
 
 
-def gram_hashes(text: Column, gram: int = GRAM) -> Column:
-    """An entry for the gram of each word start, in the order of the text.
-
-    Words start after white space; each character of a script that puts no
-    blanks between words is a word. A gram that reaches the end of the text is shorter.
-    """
-    unspaced = r"([\u0E00-\u0EFF\u2E80-\uFFEF])"
-    spaced = F.when(text.rlike(unspaced), F.regexp_replace(text, unspaced, r"$1 ")).otherwise(text)
-    grams = F.regexp_extract_all(spaced, F.lit(rf"(?s)(?<![^\s])(?=(\S.{{0,{gram - 1}}}))"), F.lit(1))
-    return F.transform(grams, lambda g, i: F.xxhash64(g).bitwiseAND(F.lit(~_LAST)).bitwiseOR(
-        (F.lit(_LAST) - i).bitwiseAND(F.lit(_LAST))))
-
-
 def _with(value: Column, compute: Callable[[Column], Column]) -> Column:
     """Compute with a value that is evaluated once, however often ``compute`` mentions it."""
     return F.transform(F.array(value), compute)[0]
 
 
-def winnow(entries: Column, window: int = WINDOW) -> Column:
-    """The smallest entry of each window, once. ``window`` is a power of two.
+def _entries(characters: Column, first: Column, last: Column, gram: int) -> Column:
+    """An entry for the gram at each place from ``first`` to ``last``; ``characters`` has four bytes for each."""
+    return F.transform(F.sequence(first, last), lambda i: F.xxhash64(
+        F.substring(characters, i * 4 + 1, F.lit(4 * gram))).bitwiseOR(F.lit(_LAST)) - i.bitwiseAND(F.lit(_LAST)))
 
-    The first windows begin before the text, so that a short text keeps
-    several entries.
+
+def _of_characters(text: Column, gram: int, compute: Callable[[Column, Column], Column]) -> Column:
+    """Compute with the text's characters and the place of its last gram; an empty array for an empty text."""
+    found = _with(F.encode(text, "UTF-32"), lambda c: compute(
+        c, F.greatest(F.shiftright(F.octet_length(c), 2) - gram, F.lit(0))))
+    return F.when(text == "", F.array().cast("array<bigint>")).otherwise(found)
+
+
+def gram_hashes(text: Column, gram: int = GRAM) -> Column:
+    """An entry for the gram at each character, in the order of the text.
+
+    A text that is shorter than a gram has one entry, made of the whole text.
     """
+    return _of_characters(text, gram, lambda characters, last: _entries(characters, F.lit(0), last, gram))
+
+
+def winnow(entries: Column, window: int = WINDOW) -> Column:
+    """The smallest entry of each full window, once. ``window`` is a power of two."""
     def widen(smallest: Column, width: int) -> Column:
         return _with(smallest, lambda s: F.zip_with(s, F.slice(s, width + 1, F.size(s)), lambda a, b: F.least(a, b)))
 
-    smallest, width = F.concat(F.array_repeat(F.lit(None).cast("long"), window - 1), entries), 1
+    smallest, width = entries, 1
     while width < window:
         smallest, width = widen(smallest, width), 2 * width
     return _with(smallest, lambda s: F.array_distinct(F.slice(s, 1, F.size(s) - (window - 1))))
 
 
 def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """The fingerprint of a whole text; empty for texts that are null, empty or blank."""
-    return winnow(gram_hashes(F.coalesce(text, F.lit("")), gram), window)
+    """The fingerprint of a whole text; empty for texts that are null or empty.
+
+    The first windows begin before the text, so that a short text keeps
+    several entries. Each piece holds the windows that end in it.
+    """
+    before = F.array_repeat(F.lit(None).cast("long"), window - 1)
+
+    def pieces(characters: Column, last: Column) -> Column:
+        def piece(start: Column) -> Column:
+            entries = _entries(characters, F.greatest(start - (window - 1), F.lit(0)),
+                               F.least(start + (PIECE - 1), last), gram)
+            return winnow(F.when(start == 0, F.concat(before, entries)).otherwise(entries), window)
+
+        return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(PIECE)), piece)))
+
+    return _of_characters(F.coalesce(text, F.lit("")), gram, pieces)
 
 
 def fingerprint_positions(entries: Column) -> Column:
-    """The number of the word start (from 0) at which each entry's gram stands."""
+    """The number of the character (from 0) at which each entry's gram begins."""
     return F.transform(entries, lambda e: F.lit(_LAST) - e.bitwiseAND(F.lit(_LAST)))
 
 
