@@ -15,7 +15,7 @@ from threadloom.llm import (bpe_transducer, jobs, language_mixture, near_duplica
 from threadloom.session import scratch_path
 
 LEAST_QUALITY = 0.5
-LEAST_LANGUAGE_SHARE = 0.4
+LEAST_LANGUAGE_CERTAINTY = 0.4
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,9 +27,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language that makes up a fair share of them."""
+    """Documents in a language that fits them, or in a mixture of several known ones."""
     named = language_mixture.identify_languages(docs, language_mixture.fit_languages(docs))
-    found = (F.col("lang_pred") != language_mixture.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
+    found = (F.col("lang_pred") != language_mixture.UNDETERMINED) & (
+        (F.size("mixture") > 1) | (F.col("score") >= LEAST_LANGUAGE_CERTAINTY))
     return named.where(found).select(*docs.columns)
 
 
