@@ -7,9 +7,9 @@ n-gram fills. Words that repeat the word before them and windows of three
 words seen earlier in the text have shapes of their own. The shapes carry the
 marks of noise in any language.
 
-Each indicator is scaled by its log-count ratio between the classes, counted
-over all labelled texts, and a linear model with squared hinge loss is fitted
-by dual coordinate descent on a bounded sample of them.
+Each indicator is scaled by its log-count ratio between the classes, and a
+linear model with squared hinge loss is fitted by dual coordinate descent. Both
+use the texts that the fit is given; ``labelled_texts`` gives a bounded sample.
 """
 
 from __future__ import annotations
@@ -175,7 +175,8 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
                 cost: float = 1.0, rounds: int = 30, seed: int = 1) -> QualityModel:
     """Fit the model on texts with a label of 0 or 1; rows with another label or none are left out.
 
-    Log-count ratios come from all rows. The hinge loss is fitted on at most
+    Log-count ratios come from all rows of ``labelled``, which may itself be a
+    sample (see ``labelled_texts``). The hinge loss is fitted on at most
     ``sample`` rows, those with the smallest hashes of their text, with the
     classes weighted to count alike. Without rows of both classes the model
     gives every text the share of class 1 (0.5 when there is no row at all).
