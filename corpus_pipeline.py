@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from threadloom.llm import (bpe_transducer, jobs, language_mixture, near_duplicates, quality_classifier,
                             source_mixing)
-from threadloom.session import scratch_path
+from threadloom.session import materialize, scratch_path
 
 LEAST_QUALITY = 0.5
 LEAST_LANGUAGE_CERTAINTY = 0.4
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Add ``_id``: the document's id, or a temporary one of its own where it has none."""
+    if docs.where(F.col("doc_id").isNull()).isEmpty():
+        return docs.withColumn("_id", F.col("doc_id"))
+    temporary = F.xxhash64(F.lit("without id"), F.monotonically_increasing_id())
+    return materialize(docs.withColumn("_id", F.coalesce("doc_id", temporary)))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, finds more likely good than bad."""
     labels = jobs.read(spark, data_dir, "labels").select("doc_id", "quality")
@@ -36,13 +44,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    named = with_ids(docs)
+    kept = near_duplicates.near_duplicates(named, "_id").where("kept").select("_id")
+    return named.join(kept, "_id", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the proportions of the source weights; those of a wanted source may repeat."""
-    return source_mixing.mixed_documents(docs)
+    return source_mixing.mixed_documents(with_ids(docs), "_id").select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

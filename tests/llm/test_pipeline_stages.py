@@ -19,3 +19,13 @@ def test_even_mixtures_of_known_languages_stay(spark):
     rows.append((100, " ".join(words(lang, 200) for lang in syllables), None))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {*range(60), 100}
+
+
+def test_documents_without_an_id_stay(spark):
+    rng = random.Random(2)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(128)) for _ in range(10)]
+    rows = [(None if i < 3 else i, t, "web") for i, t in enumerate(texts)] + [(None, texts[0], "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    single = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in single.collect()) == sorted(texts)
+    assert sorted(r.text for r in corpus_pipeline.mixed_sources(spark, single, "").collect()) == sorted(texts)
