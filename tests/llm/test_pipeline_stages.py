@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from threadloom.llm import web_archive
 
 
 def test_even_mixtures_of_known_languages_stay(spark):
@@ -29,3 +32,9 @@ def test_documents_without_an_id_stay(spark):
     single = corpus_pipeline.without_near_duplicates(spark, docs, "")
     assert sorted(r.text for r in single.collect()) == sorted(texts)
     assert sorted(r.text for r in corpus_pipeline.mixed_sources(spark, single, "").collect()) == sorted(texts)
+
+
+def test_dictionary_learns_from_all_of_a_long_page(spark):
+    phrase = "<footer class='shared'>the same closing words on every page</footer>"
+    page = F.concat(F.repeat(F.lit("x"), 64_000), F.repeat(F.concat(F.lit(phrase), F.sha2(F.col("id").cast("string"), 256)), 600))
+    assert b"footer class=" in web_archive.build_dictionary(spark.range(60).select(page.alias("html")))
