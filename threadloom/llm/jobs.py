@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.llm import (bpe_transducer, language_mixture, near_duplicates, quality_classifier, quality_rules,
-                            source_mixing, token_store, web_archive)
+                            source_mixing, token_store, vector_search, web_archive)
 from threadloom.session import materialize
 from threadloom.sources.tables import table_path
 
@@ -89,3 +89,15 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = quality_rules.fit_rules(statistics.join(labels, "doc_id"))
     return (quality_rules.judge_documents(statistics, forest)
             .select("doc_id", *quality_rules.COUNTS[:5], "base_failed", "kept", "path_length"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50, steps: int = 256) -> DataFrame:
+    """The ``k`` vectors with the highest inner products for each vector whose id ``every`` divides.
+
+    Components are rounded down to ``steps`` a unit, so scores are exact
+    integers. Vectors without a component or with an infinite one are left out.
+    """
+    rows = read(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    finite = F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = rows.where(finite).select("vec_id", F.transform("x", lambda x: F.floor(x * steps)).alias("vector"))
+    return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % every == 0), k)
