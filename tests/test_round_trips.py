@@ -7,11 +7,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_bag, rows_of
 from threadloom.operators import graphs, ingest
-from threadloom.plans import jobs, maintenance
+from threadloom.plans import batch, jobs, maintenance
 from threadloom.schemas import RAW_COMMENTS
 from threadloom.sources import dumps, edge_lists, sinks
 
@@ -40,7 +41,7 @@ def test_dump_files_plain_and_bzip2(spark):
                   ingest.INGEST_COLUMNS)
     assert_same_bag(got, [("post", 2015, 1, "ann", "cats", "p1"), ("post", 2015, 1, "bob", "dogs", "12"),
                           ("comment", 2015, 1, "cy", "cats", "p1"), ("comment", 2015, 1, "dee", "Fish", "ab")])
-    reasons = sorted(r["reason"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect())
+    reasons = sorted(r["reason"] for r in spark.read.parquet(os.path.join(out, "outcome=refused")).collect())
     assert reasons == ["deleted_author", "no_author", "not_json", "not_json"]
 
 
@@ -120,12 +121,73 @@ def test_reading_dump_files_names_the_file(spark):
     assert [(r["file"], r["line"]) for r in rows] == [("RC_2016-02", '{"author": "a"}')]
 
 
-def test_batch_rerun_and_restart_give_the_same_history(spark, sf_small):
+def test_batch_covers_chosen_months_and_takes_new_posts(spark, sf_small):
+    """Made-up dumps: a comment on a user's post in each of two months, then a further post in a third run."""
     root = os.path.join(_scratch(), "forum")
-    first = rows_of(jobs.forum_batch_run(spark, sf_small, out_dir=root))
-    again = rows_of(jobs.forum_batch_run(spark, sf_small, out_dir=root))
-    assert_same_bag(again, first)
-    rerun = rows_of(jobs.forum_batch_run(spark, sf_small, months=[(2015, 3), (2016, 6)], out_dir=root))
-    assert_same_bag(rerun, first)
-    fresh = rows_of(jobs.rank_history(spark, sf_small))
-    assert_same_bag(first, fresh)
+
+    def dumps_of(pairs, month):
+        posts = spark.createDataFrame([(f"p{i}", f"RS_2015-0{month}", b, "cats") for i, (_, b) in enumerate(pairs)],
+                                      "id string, dump string, author string, community string")
+        comments = spark.createDataFrame([(f"c{i}", f"RC_2015-0{month}", a, "cats", f"t3_p{i}") for i, (a, _) in enumerate(pairs)],
+                                         "id string, dump string, author string, community string, link_id string")
+        return posts, comments
+
+    def both(first, second):
+        return [a.unionByName(b) for a, b in zip(dumps_of(first, 1), dumps_of(second, 2))]
+
+    def names(rows):
+        return sorted(r.name for r in rows.collect())
+
+    loop, other = [("ann", "bob"), ("bob", "ann")], [("cy", "dee"), ("dee", "cy")]
+    assert names(batch.forum_batch_run(spark, *both(loop, other), root)) == ["ann", "bob", "cy", "dee"]
+    assert names(batch.forum_batch_run(spark, *both(loop, other), root, months=[(2015, 1)])) == ["ann", "bob"]
+    more = loop + [("eve", "flo"), ("flo", "eve")]
+    assert names(batch.forum_batch_run(spark, *both(more, []), root)) == ["ann", "bob", "eve", "flo"]
+    assert names(spark.read.parquet(f"{root}/rank_history")) == ["ann", "bob", "cy", "dee", "eve", "flo"]  # February has no dump now
+    no_replies = both(more, [])[0], both(more, [])[1].limit(0)
+    assert names(batch.forum_batch_run(spark, *no_replies, root, months=[(2015, 1), (2015, 2)])) == []
+    assert names(spark.read.parquet(f"{root}/rank_history")) == []
+
+
+def test_stopped_batch_goes_on_with_the_same_result(spark, sf_small, monkeypatch):
+    root = os.path.join(_scratch(), "forum")
+    whole = rows_of(jobs.forum_batch_run(spark, sf_small))
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(batch.cm, "user_profiles", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.forum_batch_run(spark, sf_small, out_dir=root)
+        patch.undo()
+        patch.setattr(batch.pr, "pagerank", stop)  # the ranking had finished and must not run again
+        assert_same_bag(rows_of(jobs.forum_batch_run(spark, sf_small, out_dir=root)), whole)
+    assert_same_bag(rows_of(jobs.rank_history(spark, sf_small)), whole)
+
+
+def test_month_without_edges_gives_an_empty_history(spark, sf_small):
+    assert jobs.forum_batch_run(spark, sf_small, months=[(2015, 3)]).count() >= 0
+    assert jobs.forum_batch_run(spark, sf_small, months=[(1999, 1)]).collect() == []
+
+
+def test_only_whole_objects_are_records(spark):
+    """Made-up dump lines with text behind or instead of the object."""
+    good = ['{"author":"a"}', ' {"author":"a","x":[1,{"y":"]"}]} ']
+    bad = ['{"author":"a"}]', '{"author":"a"}] junk', '{"author":"a"},{"author":"b"}', '{"author":"a"} {}', '[{"author":"a"}]',
+           '{"author":"a"', '"a"', "", "null", '{"author":"a"}],[0', '{"author":"a"},0']
+    lines = spark.createDataFrame([("RS_2015-01", line) for line in good + bad], "file string, line string")
+    found = {r.line: r.reason for r in ingest.parse_dump_lines(lines).collect()}
+    assert found == dict.fromkeys(good) | dict.fromkeys(bad, "not_json")
+
+
+def test_quarantine_keeps_other_months(spark):
+    """Made-up dump lines of two months, ingested one after the other; then the first month comes without refused lines."""
+    out = os.path.join(_scratch(), "lines")
+
+    def take(name, *lines):
+        return ingest.refused_lines(jobs.write_ingest(spark.createDataFrame([(name, x) for x in lines], "file string, line string"), out))
+
+    take("RS_2015-01", "{", '{"author":"a","id":"1"}')
+    assert sorted(r.file for r in take("RS_2015-02", "}").collect()) == ["RS_2015-01", "RS_2015-02"]
+    assert [r.file for r in take("RS_2015-01", '{"author":"a","id":"1"}').collect()] == ["RS_2015-02"]

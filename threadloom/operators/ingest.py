@@ -33,6 +33,8 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
 }
+OUTCOMES = ("clean", "refused")
+STORED_BY = ["outcome", "kind", "year", "month"]
 INGEST_COLUMNS = ["kind", "year", "month", "author", "community", "id"]
 
 
@@ -41,7 +43,9 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     rec = F.from_json(F.col("line"), RECORD, JSON_OPTIONS)
     parsed = lines.select("file", "line", rec.alias("r"))
     is_object = F.col("r").isNotNull() & F.col(f"r.{CORRUPT}").isNull() & F.col("line").rlike(r"^\s*\{")
-    is_object &= F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1  # nothing after the object
+    # Nothing may follow the object: neither a further value nor a bracket that closes the array around it early.
+    is_object &= F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1
+    is_object &= F.json_array_length(F.concat(F.lit("["), "line", F.lit(",0]"))) == 2
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
               .when(F.col("r.author").isNull(), F.lit("no_author"))
               .when(F.col("r.author") == F.lit(DELETED_AUTHOR), F.lit("deleted_author")))
@@ -53,6 +57,22 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
+def stored_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as one table: ``outcome`` tells clean rows from refused lines, and only the latter keep their text."""
+    refused = F.col("reason").isNotNull()
+    kept = [F.when(~refused, F.col(c)).alias(c) for c in ("author", "community", "id")]
+    return parsed.select(F.when(refused, OUTCOMES[1]).otherwise(OUTCOMES[0]).alias("outcome"), "kind", "year", "month",
+                         "file", *kept, F.when(refused, F.col("line")).alias("line"), "reason")
+
+
+def clean_rows(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("outcome") == OUTCOMES[0]).select(*INGEST_COLUMNS)
+
+
+def refused_lines(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("outcome") == OUTCOMES[1]).select("file", "line", "reason")
+
+
 def ingest_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
 

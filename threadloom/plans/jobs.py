@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.operators import (approx, clean, communities as cm, graphs, ingest, pagerank as pr, quality, ranks,
                                   serving, structure)
+from threadloom.plans import maintenance
 from threadloom.schemas import PERIOD
 from threadloom.session import scratch_path
 from threadloom.sources import dumps, edge_lists, sinks, tables
@@ -24,6 +25,29 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return os.path.join(out_dir, name) if out_dir else scratch_path(spark, name)
 
 
+def _covered(path: str, raw: DataFrame, *others: DataFrame) -> list[tuple[int, int]] | None:
+    """The months that a run over these dumps replaces in the table at ``path``; None where there is no table yet."""
+    if not sinks.path_exists(raw.sparkSession, path):
+        return None
+    return sorted(set(maintenance.dump_periods(raw, *others).values()))
+
+
+def _store(result: DataFrame, path: str, *raw: DataFrame, keys: Sequence[str] = (), by: Sequence[str] = PERIOD) -> DataFrame:
+    """Write a table computed from the given dumps, and return it as read back."""
+    periods = _covered(path, *raw)
+    if periods is not None and by != PERIOD:
+        periods = sorted({(year,) for year, _ in periods})
+    if keys:
+        sinks.write_keyed(result, path, keys, by, periods=periods)
+    else:
+        sinks.write_periods(result, path, by, periods)
+    return sinks.read_stored(result.sparkSession, path, result.schema)
+
+
+def _dumps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.raw_posts(spark, data_dir), tables.raw_comments(spark, data_dir)
+
+
 def clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean posts and clean comments, computed from the landed tables."""
     return (clean.clean_posts(tables.raw_posts(spark, data_dir)),
@@ -40,17 +64,15 @@ def edges_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean post table, written partitioned by year and month."""
     path = _out(spark, out_dir, "clean_posts")
-    result = clean.clean_posts(tables.raw_posts(spark, data_dir))
-    sinks.write_periods(result, path, PERIOD)
-    return spark.read.schema(result.schema).parquet(path).select(*clean.CLEAN_COLUMNS)
+    raw = tables.raw_posts(spark, data_dir)
+    return _store(clean.clean_posts(raw), path, raw)
 
 
 def clean_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean comment table, written partitioned by year and month."""
     path = _out(spark, out_dir, "clean_comments")
-    result = clean.clean_comments(tables.raw_comments(spark, data_dir))
-    sinks.write_periods(result, path, PERIOD)
-    return spark.read.schema(result.schema).parquet(path).select(*clean.CLEAN_COLUMNS)
+    raw = tables.raw_comments(spark, data_dir)
+    return _store(clean.clean_comments(raw), path, raw)
 
 
 def distinct_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +89,7 @@ def activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly reply edges, written partitioned by year and month."""
     path = _out(spark, out_dir, "reply_edges")
-    result = edges_of(spark, data_dir)
-    sinks.write_periods(result, path, PERIOD)
-    return spark.read.schema(result.schema).parquet(path).select(*PERIOD, "src", "dst")
+    return _store(edges_of(spark, data_dir), path, *_dumps(spark, data_dir))
 
 
 def link_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +102,7 @@ def export_edge_lists(spark: SparkSession, data_dir: str, out_dir: str | None =
     The returned rows are read back from the written text folders.
     """
     path = _out(spark, out_dir, "edge_lists")
-    edge_lists.write_edge_lists(edges_of(spark, data_dir), path)
+    edge_lists.write_edge_lists(edges_of(spark, data_dir), path, _covered(path, *_dumps(spark, data_dir)))
     return edge_lists.read_written_edge_lists(spark, path)
 
 
@@ -121,17 +141,13 @@ def monthly_ranks(spark: SparkSession, data_dir: str, rounds: int = pr.ROUNDS) -
 def pagerank_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly ranks after 25 rounds, written partitioned by year and month."""
     path = _out(spark, out_dir, "monthly_ranks")
-    result = monthly_ranks(spark, data_dir)
-    sinks.write_periods(result, path, PERIOD)
-    return spark.read.schema(result.schema).parquet(path).select(*PERIOD, "name", "rank")
+    return _store(monthly_ranks(spark, data_dir), path, *_dumps(spark, data_dir))
 
 
 def yearly_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly average ranks, written as Parquet partitioned by year."""
     path = _out(spark, out_dir, "yearly_ranks")
-    result = ranks.yearly_ranks(monthly_ranks(spark, data_dir))
-    sinks.write_periods(result, path, ["year"])
-    return spark.read.schema(result.schema).parquet(path).select("year", "name", "avg_rank")
+    return _store(ranks.yearly_ranks(monthly_ranks(spark, data_dir)), path, *_dumps(spark, data_dir), by=["year"])
 
 
 def monthly_rank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +217,8 @@ def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly user profiles, written as a table keyed by period and author."""
     path = _out(spark, out_dir, "user_profiles")
-    sinks.write_keyed(cm.user_profiles(cm.activity_counts(activity_of(spark, data_dir))), path,
-                      ["author"], partition_by=PERIOD)
-    return spark.read.parquet(path).select(*PERIOD, "author", "profile")
+    profiles = cm.user_profiles(cm.activity_counts(activity_of(spark, data_dir)))
+    return _store(profiles, path, *_dumps(spark, data_dir), keys=["author"])
 
 
 def community_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,9 +228,8 @@ def community_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_graph_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly similarity graph in both directions, written keyed by period and name."""
     path = _out(spark, out_dir, "community_graph_monthly")
-    sinks.write_keyed(cm.community_graph(activity_of(spark, data_dir), PERIOD), path, ["name", "neighbor"],
-                      partition_by=PERIOD)
-    return spark.read.parquet(path).select(*PERIOD, "name", "neighbor", "weight", "shared_users")
+    graph = cm.community_graph(activity_of(spark, data_dir), PERIOD)
+    return _store(graph, path, *_dumps(spark, data_dir), keys=["name", "neighbor"])
 
 
 def yearly_graph_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,17 +239,14 @@ def yearly_graph_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_graph_yearly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly similarity graph from pooled activity, written keyed by year and name."""
     path = _out(spark, out_dir, "community_graph_yearly")
-    result = yearly_graph_of(spark, data_dir)
-    sinks.write_keyed(result, path, ["name", "neighbor"], partition_by=["year"])
-    return spark.read.schema(result.schema).parquet(path).select("year", "name", "neighbor", "weight", "shared_users")
+    return _store(yearly_graph_of(spark, data_dir), path, *_dumps(spark, data_dir), keys=["name", "neighbor"], by=["year"])
 
 
 def publish_community_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each month's adjacency maps, written as a keyed table by period and name."""
     path = _out(spark, out_dir, "community_maps")
     maps = cm.adjacency_maps(cm.community_graph(activity_of(spark, data_dir), PERIOD))
-    sinks.write_keyed(maps, path, ["name"], partition_by=PERIOD)
-    return spark.read.schema(maps.schema).parquet(path).select(*PERIOD, "name", "adj")
+    return _store(maps, path, *_dumps(spark, data_dir), keys=["name"])
 
 
 def top_neighbors(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
@@ -358,47 +369,43 @@ def comments_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest of raw dump lines
 
-def write_ingest(parsed: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write clean rows partitioned by kind and period, and refused lines to a quarantine beside them.
+def write_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse dump lines and store them in one pass, clean rows and refused lines in folders of their own.
 
-    The parsed lines are checkpointed once so both outputs come from one parse.
-    Dynamic partition overwrite makes a rerun, or a restart after a stop,
-    replace the same partitions and end with the same tables.
+    ``out_dir`` is partitioned by outcome ('clean' or 'refused'), kind and
+    period, so both outcomes of a month are replaced together and other months
+    stay. Clean rows keep only the name of their file, refused ones the whole
+    line and the reason.
     """
-    from threadloom.session import materialize
-    parsed = materialize(parsed)
-    clean_path = os.path.join(out_dir, "clean")
-    reject_path = os.path.join(out_dir, "quarantine")
-    sinks.write_periods(ingest.ingest_rows(parsed), clean_path, ["kind", "year", "month"])
-    ingest.rejected_rows(parsed).write.mode("overwrite").parquet(reject_path)
-    return clean_path, reject_path
+    files = maintenance.dump_periods(lines, file="file") if sinks.path_exists(lines.sparkSession, out_dir) else None
+    covered = None if files is None else {(outcome, kind, *period) for name, period in files.items()
+                                          for outcome in ingest.OUTCOMES for kind in ("post", "comment")}
+    stored = ingest.stored_lines(ingest.parse_dump_lines(lines))
+    sinks.write_periods(stored, out_dir, ingest.STORED_BY, covered)
+    return sinks.read_stored(lines.sparkSession, out_dir, stored.schema)
 
 
 def ingest_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean table from the raw dump lines, written partitioned by kind, year and month."""
-    root = out_dir or scratch_path(spark, "ingest")
-    clean_path, _ = write_ingest(ingest.parse_dump_lines(tables.dump_lines(spark, data_dir)), root)
-    return spark.read.parquet(clean_path).select(*ingest.INGEST_COLUMNS)
+    """Clean rows of the raw dump lines, written partitioned by kind, year and month."""
+    stored = write_ingest(tables.dump_lines(spark, data_dir), out_dir or scratch_path(spark, "ingest"))
+    return ingest.clean_rows(stored)
 
 
 def dump_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refused dump lines with their reason, from the quarantine table written next to the clean one."""
-    root = out_dir or scratch_path(spark, "ingest")
-    _, reject_path = write_ingest(ingest.parse_dump_lines(tables.dump_lines(spark, data_dir)), root)
-    return spark.read.parquet(reject_path).select("file", "line", "reason")
+    """Refused dump lines with their reason, from the quarantine written next to the clean rows."""
+    stored = write_ingest(tables.dump_lines(spark, data_dir), out_dir or scratch_path(spark, "ingest"))
+    return ingest.refused_lines(stored)
 
 
 def ingest_dump_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """Ingest dump files from storage (plain or '.bz2' JSON lines) into ``out_dir``."""
-    clean_path, _ = write_ingest(ingest.parse_dump_lines(dumps.read_dump_files(spark, paths)), out_dir)
-    return spark.read.parquet(clean_path).select(*ingest.INGEST_COLUMNS)
+    return ingest.clean_rows(write_ingest(dumps.read_dump_files(spark, paths), out_dir))
 
 
 # ---------------------------------------------------------------- stored-table maintenance
 
 def latest_comment_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Comment versions table keyed by id, built by upserting each monthly dump as one batch."""
-    from threadloom.plans import maintenance
     path = _out(spark, out_dir, "comment_versions")
     raw = tables.raw_comments(spark, data_dir)
     maintenance.merge_comment_versions(spark, raw, path)
@@ -411,7 +418,6 @@ def refresh_period(spark: SparkSession, data_dir: str, months: Sequence[Sequence
 
     Returns the whole table after the refresh.
     """
-    from threadloom.plans import maintenance
     root = out_dir or scratch_path(spark, "refresh")
     path = os.path.join(root, "clean_comments")
     raw = tables.raw_comments(spark, data_dir)
@@ -419,7 +425,7 @@ def refresh_period(spark: SparkSession, data_dir: str, months: Sequence[Sequence
     if months is None:
         months = maintenance.manifest_months(tables.dump_manifest(spark, data_dir))
     maintenance.refresh_clean_comments(raw, path, months, stale_path=os.path.join(root, "stale_years"))
-    return spark.read.parquet(path).select(*clean.CLEAN_COLUMNS)
+    return sinks.read_stored(spark, path, clean.clean_comments(raw).schema)
 
 
 def forum_batch_run(spark: SparkSession, data_dir: str, months: Sequence[Sequence[int]] | None = None,

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.functions.periods import MANIFEST_PATTERN, utc_date
+from threadloom.functions.periods import MANIFEST_PATTERN, dump_month, dump_year, utc_date
 from threadloom.operators import clean
 from threadloom.schemas import PERIOD, RAW_COMMENTS
 from threadloom.session import materialize, scratch_path
@@ -66,17 +67,30 @@ def read_comment_versions(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*VERSION_COLUMNS)
 
 
+def dump_periods(*raw: DataFrame, file: str = "dump") -> dict[str, tuple[int, int]]:
+    """The period of every dump file named in the tables; at most one row for each file reaches the driver."""
+    names = reduce(DataFrame.unionByName, [r.select(F.col(file).alias("f")) for r in raw]).distinct()
+    rows = names.select("f", dump_year("f").alias("y"), dump_month("f").alias("m")).where("y IS NOT NULL AND m IS NOT NULL")
+    return {r.f: (r.y, r.m) for r in rows.collect()}
+
+
+def of_months(raw: DataFrame, months: Iterable[Sequence[int]], file: str = "dump") -> DataFrame:
+    """The records of some months' dump files, by a filter on file names that reaches the scan."""
+    wanted = {tuple(m) for m in months}
+    return raw.where(F.col(file).isin([f for f, period in dump_periods(raw, file=file).items() if period in wanted]))
+
+
 def refresh_clean_comments(raw_comments: DataFrame, table_path: str, months: Iterable[Sequence[int]],
                            stale_path: str | None = None) -> list[tuple[int, int]]:
     """Rebuild the listed months of the clean comment table from the raw records.
 
-    Each listed month is cleared and rewritten from its new rows, so a month
-    with no rows ends empty; unlisted months are not touched. Running the same
-    refresh twice gives the same table. The years touched are recorded in
+    Each listed month is replaced by its new rows, so a month with no rows
+    ends empty; unlisted months are not touched. Running the same refresh
+    twice gives the same table. The years touched are recorded in
     ``stale_path`` (when given) so their yearly outputs can be rebuilt.
     """
     months = sorted({(int(y), int(m)) for y, m in months})
-    fresh = clean.clean_comments(raw_comments)
+    fresh = clean.clean_comments(of_months(raw_comments, months))
     sinks.write_periods(fresh, table_path, PERIOD, periods=months)
     if stale_path and months:
         spark = raw_comments.sparkSession

@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadloom.operators.graphs import edge_lines_of, parse_edge_lines
 from threadloom.schemas import PERIOD
-from threadloom.sources.sinks import write_periods
+from threadloom.sources.sinks import read_stored, write_periods
+
+WRITTEN_LINES = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+                              T.StructField("value", T.StringType())])
 
 
 def write_edge_lists(edges: DataFrame, path: str, periods: Sequence[Sequence[int]] | None = None) -> None:
@@ -19,7 +23,7 @@ def write_edge_lists(edges: DataFrame, path: str, periods: Sequence[Sequence[int
 
 def read_written_edge_lists(spark: SparkSession, path: str) -> DataFrame:
     """The (year, month, value) lines of a folder written by ``write_edge_lists``."""
-    return spark.read.text(path).select(F.col("year").cast("int"), F.col("month").cast("int"), "value")
+    return read_stored(spark, path, WRITTEN_LINES, "text")
 
 
 def read_delivered_edge_lists(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:

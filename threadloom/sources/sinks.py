@@ -1,57 +1,51 @@
 """Writers for period-partitioned tables and keyed serving tables.
 
-Period tables are written with dynamic partition overwrite, so a rerun of some
-periods replaces exactly those periods. A period that is being refreshed but
-whose new result is empty must end empty too, which dynamic overwrite alone
-would not do (it only touches partitions that receive rows); those periods are
-first overwritten with an empty frame.
+A run replaces the periods that it covers: those that have new rows are
+overwritten, and those that are stored but have no row any more end empty.
+Periods that the run does not cover stay as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _partition_folder(path: str, by: Sequence[str], values: Sequence) -> str:
-    parts = "/".join(f"{c}={v}" for c, v in zip(by, values))
-    return f"{path.rstrip('/')}/{parts}"
+def in_periods(df: DataFrame, by: Sequence[str], periods: Iterable[Sequence]) -> DataFrame:
+    """The rows of the listed periods, none if the list is empty."""
+    terms = [reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(by, values)]) for values in periods]
+    return df.where(reduce(or_, terms, F.lit(False)))
 
 
-def write_periods(df: DataFrame, path: str, by: Sequence[str],
-                  periods: Iterable[Sequence] | None = None, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``by``, replacing the periods it holds.
+def write_periods(df: DataFrame, path: str, by: Sequence[str], periods: Iterable[Sequence] | None = None,
+                  fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Write ``df`` partitioned by ``by``, replacing the periods that it holds.
 
-    With ``periods`` given, only rows of those periods are written and each of
-    those periods that is already stored is cleared first (overwritten with an
-    empty frame), so a listed period with no new rows ends empty while
-    unlisted periods are left untouched. The whole call can be repeated after
-    a failure and ends with the same table.
+    ``periods`` lists the periods that the run covers. Then only their rows
+    are written, and a listed period without rows ends empty. The call can be
+    repeated after a failure and ends with the same table.
     """
     by = list(by)
-    if periods is not None:
-        periods = [tuple(p) for p in periods]
-        data_cols = [c for c in df.columns if c not in by]
-        empty = df.sparkSession.createDataFrame([], df.select(*data_cols).schema)
-        for values in periods:
-            folder = _partition_folder(path, by, values)
+    covered = None if periods is None else {tuple(p) for p in periods}
+    stored = covered is not None and path_exists(df.sparkSession, path)
+    if covered is not None:
+        df = in_periods(df, by, sorted(covered))
+    written = Observation()
+    if stored:
+        df = df.observe(written, F.collect_set(F.struct(*by)).alias("periods"))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**(options or {}))
+     .format(fmt).partitionBy(*by).save(path))
+    if stored:
+        empty = df.sparkSession.createDataFrame([], df.drop(*by).schema)
+        for values in sorted(covered - {tuple(p) for p in written.get["periods"]}):
+            folder = "/".join([path.rstrip("/"), *(f"{c}={v}" for c, v in zip(by, values))])
             if path_exists(df.sparkSession, folder):
                 empty.write.mode("overwrite").format(fmt).save(folder)
-        cond = None
-        for values in periods:
-            term = None
-            for c, v in zip(by, values):
-                t = F.col(c) == F.lit(v)
-                term = t if term is None else term & t
-            cond = term if cond is None else cond | term
-        if cond is not None:
-            df = df.where(cond)
-        (df.write.mode("append").format(fmt).partitionBy(*by).save(path))
-        return
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .format(fmt).partitionBy(*by).save(path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -69,28 +63,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
-                fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+                fmt: str = "parquet", options: dict[str, str] | None = None,
+                periods: Iterable[Sequence] | None = None) -> None:
     """Write a serving table range-partitioned and sorted by its key.
 
     Sorting by key inside each file lets a lookup by key skip row groups through
-    Parquet statistics. ``partition_by`` columns become folders replaced by
-    dynamic overwrite; without them the whole table is replaced, so a rewrite
+    Parquet statistics. ``partition_by`` columns become folders, replaced as by
+    ``write_periods``; without them the whole table is replaced, so a rewrite
     replaces a key's row instead of adding one. ``fmt`` and ``options`` let the
     same writer target another keyed store.
     """
-    keys = list(keys)
-    partition_by = list(partition_by)
-    ordered = df.repartitionByRange(*partition_by, *keys).sortWithinPartitions(*partition_by, *keys)
-    writer = ordered.write.format(fmt).options(**(options or {}))
+    order = [*partition_by, *keys]
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     if partition_by:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        write_periods(ordered, path, partition_by, periods, fmt, options)
     else:
-        writer = writer.mode("overwrite")
-    writer.save(path)
+        ordered.write.format(fmt).options(**(options or {})).mode("overwrite").save(path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_stored(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """A stored table by its schema, which also an empty table can be read with."""
+    return spark.read.schema(schema).format(fmt).load(path).select(*schema.names)
