@@ -78,8 +78,7 @@ def test_community_pairs(forum):
 def test_salted_pairs_equal_plain_pairs(forum):
     counts = cm.activity_counts(clean.activity(*forum))
     plain = sorted(tuple(r) for r in cm.community_pairs(counts).collect())
-    salted = sorted(tuple(r) for r in cm.community_pairs(counts, hot_author_min_communities=1,
-                                                         max_salts=3).collect())
+    salted = sorted(tuple(r) for r in cm.community_pairs(counts, group_size=1).collect())
     assert salted == plain
 
 

@@ -9,7 +9,7 @@ For comments, ``id`` is the id of the post commented on (link_id without
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from threadloom.functions.periods import dump_month, dump_year
 from threadloom.functions.text import kept_author, post_id_of_link
@@ -22,18 +22,18 @@ def with_period(raw: DataFrame) -> DataFrame:
     return raw.withColumn("year", dump_year("dump")).withColumn("month", dump_month("dump"))
 
 
-def clean_posts(raw_posts: DataFrame) -> DataFrame:
-    """Posts that keep their author, as (year, month, author, community, id)."""
+def clean_posts(raw_posts: DataFrame, *more: Column) -> DataFrame:
+    """Posts that keep their author, as (year, month, author, community, id) and ``more`` columns of the record."""
     return (raw_posts.where(kept_author("author"))
             .select(dump_year("dump").alias("year"), dump_month("dump").alias("month"),
-                    "author", "community", "id"))
+                    "author", "community", "id", *more))
 
 
-def clean_comments(raw_comments: DataFrame) -> DataFrame:
+def clean_comments(raw_comments: DataFrame, *more: Column) -> DataFrame:
     """Comments that keep their author, with ``id`` the post commented on."""
     return (raw_comments.where(kept_author("author"))
             .select(dump_year("dump").alias("year"), dump_month("dump").alias("month"),
-                    "author", "community", post_id_of_link("link_id").alias("id")))
+                    "author", "community", post_id_of_link("link_id").alias("id"), *more))
 
 
 # DuckDB statement of the same cleaning, over the landed tables.

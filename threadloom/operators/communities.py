@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.periods import month_index
 from threadloom.operators.clean import ACTIVITY_SQL, CLEAN_COMMENTS_SQL, CLEAN_POSTS_SQL
-from threadloom.operators.skew import DEFAULT_MAX_HOT_KEYS, hot_keys
 from threadloom.schemas import PERIOD
 
-# An author is split across several join tasks when active in more communities than this.
-HOT_AUTHOR_MIN_COMMUNITIES = 2_000
-MAX_SALTS = 256
+# Communities of one author that are paired with each other under one key.
+PAIR_GROUP = 500
+# Entries of one piece of a stored map.
+MAP_PIECE = 10_000
 
 
 def activity_counts(activity: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
@@ -48,40 +48,41 @@ def user_profiles(counts: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
             .groupBy(*by, "author").agg(F.map_from_entries(entries).alias("profile")))
 
 
-def community_pairs(counts: DataFrame, by: Sequence[str] = PERIOD,
-                    hot_author_min_communities: int = HOT_AUTHOR_MIN_COMMUNITIES,
-                    max_hot_authors: int = DEFAULT_MAX_HOT_KEYS, max_salts: int = MAX_SALTS) -> DataFrame:
+def paired_communities(counts: DataFrame, by: Sequence[str], values: Sequence[str],
+                       group_size: int = PAIR_GROUP) -> DataFrame:
+    """Each author's pairs a < b of communities, as (by..., a, b) with a_<value> and b_<value> of each value column.
+
+    An author's communities are dealt into groups of about ``group_size``, and
+    every pair of groups is joined under a key of its own. So no key yields
+    more than about ``group_size`` squared pairs, however many communities an
+    author is active in, and the tasks stay alike at any size of the data.
+    """
+    by = list(by)
+    c = counts.where(F.col("community").isNotNull()).select(*by, "author", "community", *values)
+    groups = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*by, "author")) / group_size).cast("int")
+    c = c.withColumn("groups", groups).withColumn("group", F.pmod(F.xxhash64("community"), F.col("groups")).cast("int"))
+
+    def side(name: str, first, last, *place) -> DataFrame:
+        other = c.select("*", F.explode(F.sequence(first, last)).alias("other"))
+        return other.select(*by, "author", *place, F.col("community").alias(name), *[F.col(v).alias(f"{name}_{v}") for v in values])
+
+    group, other = F.col("group"), F.col("other")
+    left = side("a", group, F.col("groups") - 1, group.alias("i"), other.alias("j"))
+    right = side("b", F.lit(0), group, other.alias("i"), group.alias("j"))
+    pairs = left.join(right, [*by, "author", "i", "j"]).where("i < j OR a < b")
+    turned = F.col("a") > F.col("b")
+    return pairs.select(*by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                        *[F.when(turned, F.col(f"b_{v}")).otherwise(F.col(f"a_{v}")).alias(f"a_{v}") for v in values],
+                        *[F.when(turned, F.col(f"a_{v}")).otherwise(F.col(f"b_{v}")).alias(f"b_{v}") for v in values])
+
+
+def community_pairs(counts: DataFrame, by: Sequence[str] = PERIOD, group_size: int = PAIR_GROUP) -> DataFrame:
     """Pairs a < b of communities sharing an author, with ``weight`` and ``shared_users``.
 
-    The pairs of one author are built by a self-join on (period, author). An
-    author active in very many communities (a bot) would put all of its pairs
-    in one task, so such authors are salted: their rows on one side are spread
-    over ``s`` buckets by community and the other side is copied to every
-    bucket, which yields each pair exactly once while dividing the work.
     The pair aggregation combines on the map side before its shuffle.
     """
-    by = list(by)
-    c = counts.where(F.col("community").isNotNull()).select(*by, "author", "community", "n")
-    sizes = c.groupBy(*by, "author").agg(F.count(F.lit(1)).alias("communities"))
-    hot = hot_keys(sizes, [*by, "author"], "communities", hot_author_min_communities, max_hot_authors)
-    if hot.any:
-        salts = hot.keys.select(*by, "author", F.least(
-            F.lit(max_salts), F.ceil(F.col("communities") / F.lit(hot.threshold))).cast("int").alias("s"))
-        tagged = c.join(F.broadcast(salts), [*by, "author"], "left")
-        left = tagged.select(*by, "author", "community", "n", F.when(
-            F.col("s").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("community"), F.col("s"))).alias("salt"))
-        right = tagged.select(*by, "author", "community", "n", F.explode(
-            F.sequence(F.lit(0), F.coalesce(F.col("s"), F.lit(1)) - 1)).alias("salt"))
-        keys = [*by, "author", "salt"]
-    else:
-        left = right = c
-        keys = [*by, "author"]
-    a = left.select(*keys, F.col("community").alias("a"), F.col("n").alias("na"))
-    b = right.select(*keys, F.col("community").alias("b"), F.col("n").alias("nb"))
-    return (a.join(b, keys).where(F.col("a") < F.col("b"))
-            .groupBy(*by, "a", "b")
-            .agg(F.sum(F.col("na") * F.col("nb")).alias("weight"),
-                 F.count(F.lit(1)).alias("shared_users")))
+    return (paired_communities(counts, by, ["n"], group_size).groupBy(*by, "a", "b")
+            .agg(F.sum(F.col("a_n") * F.col("b_n")).alias("weight"), F.count(F.lit(1)).alias("shared_users")))
 
 
 COMMUNITY_PAIRS_SQL = f"""
@@ -142,6 +143,33 @@ def adjacency_maps(graph: DataFrame, by: Sequence[str] = PERIOD, value: str = "w
     return graph.groupBy(*by, "name").agg(F.map_from_entries(entries).alias("adj"))
 
 
+def map_pieces(entries: DataFrame, by: Sequence[str] = PERIOD, piece_entries: int = MAP_PIECE) -> DataFrame:
+    """Entries (by..., name, entry, weight) as maps ``adj``, a large one in several rows of about ``piece_entries`` each.
+
+    One map of a hub can outgrow a row; its pieces can be written, read and
+    opened apart. ``piece`` numbers them.
+    """
+    owner = [*by, "name"]
+    large = (entries.groupBy(*owner).agg(F.count(F.lit(1)).alias("entries")).where(F.col("entries") > piece_entries)
+             .select(*owner, F.ceil(F.col("entries") / piece_entries).alias("pieces")))
+    placed = entries.join(large, owner, "left").withColumn(
+        "piece", F.pmod(F.xxhash64("entry"), F.coalesce("pieces", F.lit(1))).cast("int"))
+    pairs = F.sort_array(F.collect_list(F.struct("entry", "weight")))
+    return placed.groupBy(*owner, "piece").agg(F.map_from_entries(pairs).alias("adj"))
+
+
+def open_maps(maps: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
+    """One row (by..., name, entry, weight) for each entry of the maps, whole or in pieces."""
+    return maps.select(*by, "name", F.explode("adj").alias("entry", "weight"))
+
+
+PUBLISH_MAP_TABLES_SQL = f"""
+SELECT 'community' AS kind, year, month, name, neighbor AS entry, weight FROM ({COMMUNITY_GRAPH_MONTHLY_SQL}) AS g
+UNION ALL
+SELECT 'user', year, month, author, community, n FROM ({ACTIVITY_COUNTS_SQL}) AS c WHERE community IS NOT NULL
+"""
+
+
 def top_neighbors(graph: DataFrame, k: int = 30, by: Sequence[str] = ("year",),
                   score: str = "weight") -> DataFrame:
     """The ``k`` most similar neighbours per (period, name): ``score`` descending, then neighbor descending.

@@ -12,12 +12,13 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadloom.operators import (approx, clean, communities as cm, graphs, ingest, pagerank as pr, quality, ranks,
+from threadloom.operators import (alike, approx, clean, communities as cm, graphs, ingest, pagerank as pr, quality, ranks,
                                   serving, structure)
-from threadloom.plans import maintenance
+from threadloom.plans import maintenance, searches
 from threadloom.schemas import PERIOD
-from threadloom.session import scratch_path
+from threadloom.session import materialize, scratch_path
 from threadloom.sources import dumps, edge_lists, sinks, tables
 
 
@@ -249,6 +250,19 @@ def publish_community_maps(spark: SparkSession, data_dir: str, out_dir: str | No
     return _store(maps, path, *_dumps(spark, data_dir), keys=["name"])
 
 
+def publish_map_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each month's similar communities per community and communities per user, stored as maps and read back entry by entry."""
+    root = _out(spark, out_dir, "map_tables")
+    counts = materialize(cm.activity_counts(activity_of(spark, data_dir)))
+    entries = {
+        "community": cm.mirror_pairs(cm.community_pairs(counts)).select(*PERIOD, "name", F.col("neighbor").alias("entry"), "weight"),
+        "user": counts.where(F.col("community").isNotNull()).select(
+            *PERIOD, F.col("author").alias("name"), F.col("community").alias("entry"), F.col("n").alias("weight"))}
+    opened = [cm.open_maps(_store(cm.map_pieces(rows), f"{root}/{kind}", *_dumps(spark, data_dir), keys=["name", "piece"]))
+              .select(F.lit(kind).alias("kind"), "*") for kind, rows in entries.items()]
+    return opened[0].unionByName(opened[1])
+
+
 def top_neighbors(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     return cm.top_neighbors(yearly_graph_of(spark, data_dir), k)
 
@@ -312,13 +326,40 @@ def approx_top_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- serving
 
-def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = ranks.rank_history(ranks.yearly_ranks(monthly_ranks(spark, data_dir)))
-    return serving.lookup_users(history, tables.user_requests(spark, data_dir))
+def search_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> searches.SearchTables:
+    """The published search tables under ``out_dir``; they are computed from the dumps only where there are none yet."""
+    root = out_dir or scratch_path(spark, "search_tables")
+    found = searches.read_search_tables(spark, root)
+    if found is None:
+        history = ranks.rank_history(ranks.yearly_ranks(monthly_ranks(spark, data_dir)))
+        searches.publish_search_tables(history, yearly_graph_of(spark, data_dir), root)
+        found = searches.read_search_tables(spark, root)
+    return found
+
+
+def answer_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every search of the log, answered from the published tables of this run or an earlier one."""
+    return searches.answer_searches(search_tables(spark, data_dir, out_dir), tables.user_requests(spark, data_dir),
+                                    tables.community_requests(spark, data_dir))
+
+
+def lookup_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Searched users' rank histories, from published histories under ``out_dir`` where there are any."""
+    found = searches.read_search_tables(spark, out_dir) if out_dir else None
+    requests = tables.user_requests(spark, data_dir)
+    if found:
+        return searches.find_users(found, requests)
+    return serving.lookup_users(ranks.rank_history(ranks.yearly_ranks(monthly_ranks(spark, data_dir))), requests)
 
 
-def rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranks.rank_series(lookup_users(spark, data_dir))
+def rank_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return ranks.rank_series(lookup_users(spark, data_dir, out_dir))
+
+
+def similar_users(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """For every searched user, the users whose communities and activity in them are most alike."""
+    counts = cm.activity_counts(activity_of(spark, data_dir), by=[])
+    return alike.similar_users(counts, tables.user_requests(spark, data_dir), k)
 
 
 def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +371,13 @@ def validate_community_requests(spark: SparkSession, data_dir: str) -> DataFrame
     return serving.validate_community_requests(tables.community_requests(spark, data_dir))
 
 
-def similar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_communities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answers to community searches, from published neighbours under ``out_dir`` where there are any."""
+    found = searches.read_search_tables(spark, out_dir) if out_dir else None
+    if found:
+        answers = searches.find_communities(found, tables.community_requests(spark, data_dir))
+        return answers.select("request_id", "status", "year", "name", F.posexplode_outer("neighbors").alias("position", "n")).select(
+            "request_id", "status", "year", "name", (F.col("position") + 1).alias("position"), "n.neighbor", "n.weight")
     return serving.similar_communities(yearly_graph_of(spark, data_dir), tables.community_requests(spark, data_dir))
 
 
@@ -412,6 +459,23 @@ def latest_comment_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     return maintenance.read_comment_versions(spark, path)
 
 
+def apply_deletions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Posts and comments of the clean tables under ``out_dir`` after every withdrawn record was removed from them.
+
+    The tables are written first where there are none yet.
+    """
+    root = _out(spark, out_dir, "clean_tables")
+    posts, comments = _dumps(spark, data_dir)
+    record, left = F.col("id").alias("record"), []
+    for kind, raw, clean_rows in (("post", posts, clean.clean_posts), ("comment", comments, clean.clean_comments)):
+        path = f"{root}/clean_{kind}s"
+        if not sinks.path_exists(spark, path):
+            sinks.write_periods(clean_rows(raw), path, PERIOD)
+        maintenance.apply_deletions(maintenance.surviving_rows(raw, clean_rows(raw, record)), path)
+        left.append(sinks.read_stored(spark, path, clean_rows(raw).schema).select(F.lit(kind).alias("kind"), "*"))
+    return left[0].unionByName(left[1])
+
+
 def refresh_period(spark: SparkSession, data_dir: str, months: Sequence[Sequence[int]] | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """Write the clean comment table, then rebuild ``months`` of it (default: the manifest's months).

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.periods import MANIFEST_PATTERN, dump_month, dump_year, utc_date
+from threadloom.functions.text import DELETED_AUTHOR, kept_author
 from threadloom.operators import clean
 from threadloom.schemas import PERIOD, RAW_COMMENTS
 from threadloom.session import materialize, scratch_path
@@ -101,6 +103,54 @@ def refresh_clean_comments(raw_comments: DataFrame, table_path: str, months: Ite
     return months
 
 
+def surviving_rows(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """How many rows stay of each clean row that a withdrawn record has, as its columns and ``stay``.
+
+    ``cleaned`` are the clean rows of ``raw``, with the record's id as
+    ``record``. A record is withdrawn if its most recently retrieved version
+    has no author any more.
+    """
+    withdrawn = (raw.groupBy("id").agg(F.max_by(F.struct("author"), "retrieved_on").alias("latest"))
+                 .where(~kept_author("latest.author")).select(F.col("id").alias("record"), F.lit(1).alias("gone")))
+    counted = cleaned.join(withdrawn, "record", "left").groupBy(*clean.CLEAN_COLUMNS)
+    return counted.agg(F.count("gone").alias("gone"), (F.count(F.lit(1)) - F.count("gone")).alias("stay")).where("gone > 0").drop("gone")
+
+
+def apply_deletions(surviving: DataFrame, table_path: str) -> None:
+    """Remove rows of withdrawn records from a written clean table, whose rows do not name their record.
+
+    Equal rows of other records stay: each clean row keeps as many copies as
+    ``surviving`` says. Only periods with such rows are rewritten. A table
+    without these rows is left alone, so a second run changes nothing, and a
+    run that was stopped can be repeated.
+    """
+    spark, columns = surviving.sparkSession, clean.CLEAN_COLUMNS
+    surviving = materialize(surviving)
+    stored = sinks.read_stored(spark, table_path, surviving.select(*columns).schema)
+    months = [tuple(r) for r in surviving.select(*PERIOD).distinct().collect()]
+    same = reduce(and_, [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in columns])
+    counts = sinks.in_periods(stored, PERIOD, months).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    left = materialize(counts.alias("t").join(surviving.alias("s"), same, "left")
+                       .select(*[f"t.{c}" for c in columns], "copies", F.least("copies", "stay").alias("stay")))
+    changed = [tuple(r) for r in left.where("stay < copies").select(*PERIOD).distinct().collect()]
+    if changed:
+        rows = left.where("stay > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("stay"))))
+        sinks.write_periods(rows.select(*columns), table_path, PERIOD, changed)
+
+
+def _without_withdrawn(statement: str, table: str) -> str:
+    latest = f"SELECT id, author, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) AS place FROM {table}"
+    gone = f"SELECT id FROM ({latest}) AS l WHERE place = 1 AND (author IS NULL OR author = '{DELETED_AUTHOR}')"
+    return statement.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE id NOT IN ({gone})) AS kept")
+
+
+APPLY_DELETIONS_SQL = f"""
+SELECT 'post' AS kind, year, month, author, community, id FROM ({_without_withdrawn(clean.CLEAN_POSTS_SQL, "raw_posts")}) AS p
+UNION ALL
+SELECT 'comment', year, month, author, community, id FROM ({_without_withdrawn(clean.CLEAN_COMMENTS_SQL, "raw_comments")}) AS c
+"""
+
+
 def manifest_months(manifest: DataFrame) -> list[tuple[int, int]]:
     """The valid months of a month manifest (one '_YYYY-MM' per line), collected: at most one per month."""
     rows = (manifest.select(F.regexp_replace("value", r"^\s+|\s+$", "").alias("v")).where(F.col("v").rlike(MANIFEST_PATTERN))
