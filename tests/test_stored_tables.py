@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, assert_same_bag, rows_of
-from threadloom.operators import alike, communities as cm
-from threadloom.plans import jobs, maintenance
+from threadloom.operators import alike, communities as cm, ingest, pagerank, structure
+from threadloom.plans import graph_refresh, jobs, maintenance
 
 
 def test_map_tables(spark, odd_dir):
@@ -75,3 +75,62 @@ def test_similar_users_with_a_huge_community(spark):
     table = spark.createDataFrame([(*key, n) for key, n in counts.items()], "author string, community string, n long")
     found = alike.similar_users(table, spark.createDataFrame([(u,) for u in asked * 2], "name string"), 4, users_per_split=30)
     assert_same_bag(rows_of(found), want, digits=8)
+
+
+def test_manifest_months(spark, odd_dir, sf_mid):
+    for data_dir in (odd_dir, sf_mid):
+        out = tempfile.mkdtemp(prefix="threadloom-test-")
+        for _ in range(2):
+            assert_matches_sql(jobs.ingest_manifest_months(spark, data_dir, out), data_dir, ingest.INGEST_MANIFEST_MONTHS_SQL)
+
+
+def test_files_of_other_months_are_not_read(spark, sf_small):
+    from threadloom.sources import tables
+    chosen = maintenance.of_months(tables.dump_lines(spark, sf_small), [maintenance.dump_periods(tables.dump_lines(spark, sf_small), file="file").popitem()[1]], file="file")
+    assert "PushedFilters: [In(file" in (plan := chosen._jdf.queryExecution().executedPlan().toString()) or "EqualTo(file" in plan, plan
+
+
+def test_convergence(spark, odd_dir):
+    assert_matches_sql(jobs.rank_convergence(spark, odd_dir), odd_dir, pagerank.RANK_CONVERGENCE_SQL)
+
+
+def test_refreshed_graph_equals_a_new_one(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="threadloom-test-") + "/graph"
+    assert_matches_sql(jobs.refresh_community_graph(spark, odd_dir, out_dir=root), odd_dir, graph_refresh.REFRESH_COMMUNITY_GRAPH_SQL)
+    whole = jobs.community_graph_yearly(spark, odd_dir)
+    assert_same_bag(rows_of(spark.read.parquet(f"{root}/yearly_graph/graph"), whole.columns), rows_of(whole))
+    assert jobs.refresh_community_graph(spark, odd_dir, [(2014, 5)], root).collect() == []
+
+
+def test_a_delivery_can_take_activity_away_and_be_completed_later(spark, monkeypatch):
+    """Made-up counts of two months; the second one is delivered again without one of its users."""
+    root = tempfile.mkdtemp(prefix="threadloom-test-") + "/graph"
+    schema = "year int, month int, author string, community string, n long"
+    first = [(2015, 1, "ann", "a", 2), (2015, 1, "bob", "a", 1), (2015, 1, "bob", "b", 1)]
+    second = [(2015, 2, "ann", "b", 3), (2015, 2, "cy", "b", 1), (2015, 2, "cy", "c", 5)]
+
+    def deliver(rows, *months):
+        return {tuple(r)[1:] for r in graph_refresh.deliver_months(spark.createDataFrame(rows, schema), root, months).collect()}
+
+    assert deliver(first, (2015, 1)) == {("a", "b", 0, 1, 0, 1), ("b", "a", 0, 1, 0, 1)}
+    assert deliver(second, (2015, 2)) == {("a", "b", 1, 7, 1, 2), ("b", "a", 1, 7, 1, 2), ("b", "c", 0, 5, 0, 1), ("c", "b", 0, 5, 0, 1)}
+    with monkeypatch.context() as patch:
+        patch.setattr(graph_refresh, "complete_deliveries", lambda *_: 2)  # stopped before the tables were written
+        assert deliver(second[:1], (2015, 2)) == {("b", "c", 5, 0, 1, 0), ("c", "b", 5, 0, 1, 0)}
+    assert deliver(second[:1], (2015, 2)) == set()
+    assert {tuple(r) for r in spark.read.parquet(f"{root}/graph").select("name", "neighbor", "weight").collect()} == {("a", "b", 7), ("b", "a", 7)}
+
+
+def test_clusters(spark, sf_mid):
+    """Two made-up dense groups with one weak link, and a pair that is linked only to each other."""
+    groups = [[f"x{i}" for i in range(6)], [f"y{i}" for i in range(5)], ["p", "q"]]
+    pairs = [(2015, a, b, 10) for g in groups for a in g for b in g if a != b] + [(2015, "x0", "y0", 1), (2015, "y0", "x0", 1)]
+    found = structure.community_clusters(spark.createDataFrame(pairs, "year int, name string, neighbor string, weight long")).collect()
+    clusters = defaultdict(set)
+    for r in found:
+        clusters[r.cluster].add(r.name)
+    assert sorted(map(sorted, clusters.values())) == sorted(groups)
+    assert all(r.size == len(clusters[r.cluster]) for r in found)
+    stored = jobs.community_clusters(spark, sf_mid)
+    years = stored.groupBy("year").agg(F.count_distinct("cluster").alias("n"), F.count("*").alias("all")).collect()
+    assert len(years) == 4 and all(1 < r.n < r["all"] for r in years), years

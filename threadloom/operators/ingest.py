@@ -73,6 +73,14 @@ def refused_lines(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("outcome") == OUTCOMES[1]).select("file", "line", "reason")
 
 
+def line_counts(stored: DataFrame, listed: DataFrame) -> DataFrame:
+    """Files, lines, kept and refused lines of every listed (year, month, kind), 0 where no file came."""
+    counts = stored.groupBy("year", "month", "kind").agg(
+        F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("outcome") == OUTCOMES[0]).alias("kept"), F.count_if(F.col("outcome") == OUTCOMES[1]).alias("refused"))
+    return listed.join(counts, ["year", "month", "kind"], "left").na.fill(0, ["files", "lines", "kept", "refused"])
+
+
 def ingest_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
 
@@ -105,3 +113,14 @@ SELECT file, line, CASE WHEN NOT ok THEN 'not_json' WHEN author IS NULL THEN 'no
 FROM ({_PARSED_SQL}) AS p
 WHERE NOT ok OR author IS NULL OR author = '[deleted]'
 """
+
+INGEST_MANIFEST_MONTHS_SQL = f"""
+WITH m AS (SELECT DISTINCT CAST(v[2:5] AS INTEGER) AS year, CAST(v[7:8] AS INTEGER) AS month
+           FROM (SELECT regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS v FROM dump_manifest) AS t WHERE regexp_full_match(v, '_\\d{{4}}-\\d{{2}}')),
+p AS (SELECT *, ok AND author IS NOT NULL AND author <> '[deleted]' AS kept FROM ({_PARSED_SQL}) AS q)
+SELECT m.year, m.month, k.kind, count(DISTINCT p.file) AS files, count(p.file) AS lines,
+       count(*) FILTER (p.file IS NOT NULL AND p.kept) AS kept, count(*) FILTER (p.file IS NOT NULL AND NOT coalesce(p.kept, false)) AS refused
+FROM m CROSS JOIN (VALUES ('post'), ('comment')) AS k(kind)
+LEFT JOIN p ON p.year = m.year AND p.month = m.month AND p.kind = k.kind
+GROUP BY m.year, m.month, k.kind
+"""

@@ -25,8 +25,9 @@ costs at most those rounds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 import uuid
 
 from pyspark import StorageLevel
@@ -74,14 +75,20 @@ def fixed_partitioning(spark, partitions: int) -> Iterator[None]:
 
 def pagerank(edges: DataFrame, by: Sequence[str] = PERIOD, rounds: int = ROUNDS,
              checkpoint_every: int = 5, hot_source_min_links: int = HOT_SOURCE_MIN_LINKS,
-             max_hot_sources: int = DEFAULT_MAX_HOT_KEYS, partitions: int | None = None) -> DataFrame:
-    """Ranks (by..., name, rank) after ``rounds`` rounds, each period of ``by`` independent."""
+             max_hot_sources: int = DEFAULT_MAX_HOT_KEYS, partitions: int | None = None,
+             on_round: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
+    """Ranks (by..., name, rank) after ``rounds`` rounds, each period of ``by`` independent.
+
+    ``on_round`` is called with the number and the ranks of each round, from
+    round 0 on. The edges are computed once, before the rounds begin.
+    """
     by = list(by)
     spark = edges.sparkSession
     checkpoint_root(spark)
+    edges = materialize(edges.groupBy(*by, "src", "dst").agg(F.count(F.lit(1)).alias("w")))
     with fixed_partitioning(spark, partitions or _partitions(edges)):
         return _rank_rounds(edges, by, rounds, checkpoint_every, hot_source_min_links,
-                            max_hot_sources, partitions or _partitions(edges), partitions is None)
+                            max_hot_sources, partitions or _partitions(edges), partitions is None, on_round)
 
 
 def _views(spark, **frames: DataFrame) -> dict[str, str]:
@@ -95,19 +102,19 @@ def _views(spark, **frames: DataFrame) -> dict[str, str]:
 
 
 def _rank_rounds(edges: DataFrame, by: list[str], rounds: int, checkpoint_every: int,
-                 hot_source_min_links: int, max_hot_sources: int, n: int, size_to_data: bool) -> DataFrame:
+                 hot_source_min_links: int, max_hot_sources: int, n: int, size_to_data: bool,
+                 on_round: Callable[[int, DataFrame], None] | None) -> DataFrame:
     spark = edges.sparkSession
     keys = ", ".join(by)
     on = " AND ".join(f"l.{c} = r.{c}" for c in by)
     v = _views(spark, edges=edges)
     out = spark.sql(f"""
         SELECT {keys}, src, sum(w) AS out_edges, count(*) AS links
-        FROM (SELECT {keys}, src, dst, count(*) AS w FROM {v['edges']} GROUP BY {keys}, src, dst) AS e
-        GROUP BY {keys}, src""").persist(StorageLevel.MEMORY_AND_DISK)
+        FROM {v['edges']} GROUP BY {keys}, src""").persist(StorageLevel.MEMORY_AND_DISK)
     v.update(_views(spark, out=out))
     links = spark.sql(f"""
         SELECT l.{keys.replace(', ', ', l.')}, l.src, l.dst, l.w / r.out_edges AS p
-        FROM (SELECT {keys}, src, dst, count(*) AS w FROM {v['edges']} GROUP BY {keys}, src, dst) AS l
+        FROM {v['edges']} AS l
         JOIN {v['out']} AS r ON {on} AND l.src = r.src""")
 
     hot = hot_keys(out, [*by, "src"], "links", hot_source_min_links, max_hot_sources)
@@ -145,20 +152,49 @@ def _rank_rounds(edges: DataFrame, by: list[str], rounds: int, checkpoint_every:
     round_sql = f"""
         SELECT {keys}, name, {TELEPORT!r} + {DAMPING!r} * sum(c) AS rank
         FROM ({contrib}) AS t GROUP BY {keys}, name"""
+    if on_round:
+        on_round(0, ranks)
     for i in range(rounds):
         current = _views(spark, ranks=ranks)["ranks"]
         ranks = spark.sql(round_sql.format(ranks=current))
         if (i + 1) % checkpoint_every == 0 or i + 1 == rounds:
             ranks = materialize(ranks)
+        if on_round:
+            on_round(i + 1, ranks)
         spark.catalog.dropTempView(current)
     for name in v.values():
         spark.catalog.dropTempView(name)
     return ranks
 
 
+def rank_convergence(edges: DataFrame, by: Sequence[str] = PERIOD, rounds: int = ROUNDS, least_move: float = 0.0001) -> DataFrame:
+    """How far the ranks still move, per period and round.
+
+    vertices and total_rank describe the ranks after the round; dropped counts
+    vertices that lost their rank in it, and moving those whose rank changed
+    by more than ``least_move``. Every round's ranks are kept until the end,
+    and all figures come from one pass over them.
+    """
+    by, kept = list(by), []
+    pagerank(edges, by, rounds, checkpoint_every=1,
+             on_round=lambda i, ranks: kept.append(ranks.select(*by, "name", F.lit(i).alias("round"), "rank")))
+    columns = [F.max(F.when(F.col("round") == i, F.col("rank"))).alias(f"r{i}") for i in range(rounds + 1)]
+    moves = F.array(*[F.struct(F.lit(i).alias("round"), F.col(f"r{i - 1}").alias("old"), F.col(f"r{i}").alias("new"))
+                      for i in range(1, rounds + 1)])
+    wide = reduce(DataFrame.unionByName, kept).groupBy(*by, "name").agg(*columns)
+    return wide.select(*by, F.inline(moves)).groupBy(*by, "round").agg(
+        F.count("new").alias("vertices"), F.count_if(F.col("old").isNotNull() & F.col("new").isNull()).alias("dropped"),
+        F.count_if(F.abs(F.col("new") - F.col("old")) > least_move).alias("moving"),
+        F.coalesce(F.sum("new"), F.lit(0.0)).alias("total_rank"))
+
+
 def pagerank_sql(rounds: int = ROUNDS, edges_sql: str = REPLY_EDGES_SQL,
                  by: Sequence[str] = PERIOD) -> str:
     """DuckDB statement of the same ranking, as a recursive query over the edges."""
+    return f"{_rounds_sql(rounds, edges_sql, by)}\nSELECT {', '.join(by)}, name, rank FROM pr WHERE i = {int(rounds)}\n"
+
+
+def _rounds_sql(rounds: int, edges_sql: str, by: Sequence[str]) -> str:
     keys = ", ".join(by)
     link_keys = ", ".join(f"l.{c}" for c in by)
     on = " AND ".join(f"r.{c} = l.{c}" for c in by)
@@ -174,6 +210,15 @@ pr(i, {keys}, name, rank) AS (
   SELECT r.i + 1, {link_keys}, l.dst, 0.15 + 0.85 * sum(r.rank * l.p)
   FROM pr AS r JOIN links AS l ON {on} AND r.name = l.src
   WHERE r.i < {int(rounds)}
-  GROUP BY r.i, {link_keys}, l.dst)
-SELECT {keys}, name, rank FROM pr WHERE i = {int(rounds)}
+  GROUP BY r.i, {link_keys}, l.dst)"""
+
+
+RANK_CONVERGENCE_SQL = f"""{_rounds_sql(ROUNDS, REPLY_EDGES_SQL, PERIOD)},
+n AS (SELECT DISTINCT year, month, unnest(range(1, {ROUNDS + 1})) AS i FROM links)
+SELECT n.year, n.month, CAST(n.i AS INTEGER) AS round, count(b.rank) AS vertices, count(a.rank) - count(b.rank) FILTER (a.rank IS NOT NULL) AS dropped,
+       count(*) FILTER (abs(a.rank - b.rank) > 0.0001) AS moving, CAST(coalesce(sum(b.rank), 0) AS DOUBLE) AS total_rank
+FROM n LEFT JOIN (SELECT DISTINCT year, month, name FROM pr) AS v ON v.year = n.year AND v.month = n.month
+LEFT JOIN pr AS a ON a.i = n.i - 1 AND a.year = n.year AND a.month = n.month AND a.name = v.name
+LEFT JOIN pr AS b ON b.i = n.i AND b.year = n.year AND b.month = n.month AND b.name = v.name
+GROUP BY n.year, n.month, n.i
 """

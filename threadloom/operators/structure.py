@@ -54,47 +54,79 @@ FROM d LEFT JOIN k ON d.year = k.year AND d.name = k.name
 """
 
 
-def community_clusters(graph: DataFrame, by: Sequence[str] = ("year",), iterations: int = 10,
-                       checkpoint_every: int = 3) -> DataFrame:
-    """Clusters of similar communities by weighted label propagation on the similarity graph.
-
-    Every community starts in its own cluster, labelled by its name. Each
-    round, a community takes the label carrying the most pair weight among its
-    neighbours, keeping its own label on a tie and otherwise taking the
-    smallest label, so the result is deterministic. Returns (period, name,
-    cluster, size), where ``cluster`` is a member's name and ``size`` the
-    number of communities sharing it.
+def _moved(spark, edges: str, places: str, by: list[str], upward: bool, half: int) -> DataFrame:
+    """One round of moves: every second vertex may join the neighbouring cluster that gains the most modularity.
+
+    In one round all moves go to smaller labels, in the next to greater ones,
+    so two vertices can never swap their clusters.
+    """
+    keys = ", ".join(by)
+    same = {pair: " AND ".join(f"{pair[0]}.{c} = {pair[1]}.{c}" for c in by) for pair in ("ep", "lp", "lk", "lm")}
+    side = ">" if upward else "<"
+    return spark.sql(f"""
+        WITH k AS (SELECT {keys}, cluster, sum(degree) AS total FROM {places} GROUP BY {keys}, cluster),
+        m AS (SELECT {keys}, sum(degree) AS total FROM {places} GROUP BY {keys}),
+        l AS (SELECT {keys}, vertex, cluster, sum(weight) AS weight FROM (
+                SELECT {", ".join(f"e.{c}" for c in by)}, e.a AS vertex, p.cluster, e.weight
+                FROM {edges} AS e JOIN {places} AS p ON {same["ep"]} AND e.b = p.vertex WHERE e.a <> e.b
+                UNION ALL SELECT {keys}, vertex, cluster, 0.0 FROM {places}) AS t GROUP BY {keys}, vertex, cluster),
+        g AS (SELECT {", ".join(f"l.{c}" for c in by)}, l.vertex, p.degree, p.cluster AS own, l.cluster,
+                     l.weight - p.degree * (k.total - IF(l.cluster = p.cluster, p.degree, 0)) / m.total AS gain
+              FROM l JOIN {places} AS p ON {same["lp"]} AND l.vertex = p.vertex
+              JOIN k ON {same["lk"]} AND l.cluster = k.cluster JOIN m ON {same["lm"]}
+              WHERE l.cluster = p.cluster OR (l.cluster {side} p.cluster AND pmod(xxhash64(l.vertex), 2) = {half}))
+        SELECT {keys}, vertex, first(degree) AS degree, first(own) AS own,
+               min(struct(-round(gain, 6) AS loss, cluster <> own AS leaves, cluster)).cluster AS cluster
+        FROM g GROUP BY {keys}, vertex""")
+
+
+def _modularity(edges: DataFrame, places: DataFrame, by: list[str]) -> float:
+    """Modularity of the clusters, summed over the periods."""
+    of = places.select(*by, "vertex", "cluster")
+    inside = (edges.join(of.withColumnsRenamed({"vertex": "a", "cluster": "x"}), [*by, "a"])
+              .join(of.withColumnsRenamed({"vertex": "b", "cluster": "y"}), [*by, "b"])
+              .groupBy(*by).agg(F.sum(F.when(F.col("x") == F.col("y"), F.col("weight")).otherwise(0.0)).alias("inside")))
+    totals = places.groupBy(*by, "cluster").agg(F.sum("degree").alias("k")).groupBy(*by).agg(
+        F.sum("k").alias("all"), F.sum(F.col("k") * F.col("k")).alias("squares"))
+    share = F.col("inside") / F.col("all") - F.col("squares") / (F.col("all") * F.col("all"))
+    return inside.join(totals, by).agg(F.sum(share)).first()[0] or 0.0
+
+
+def community_clusters(graph: DataFrame, by: Sequence[str] = ("year",), rounds: int = 8, levels: int = 6) -> DataFrame:
+    """Clusters of similar communities: groups with more weight among them than their totals let expect.
+
+    Communities move between clusters as long as that raises the modularity;
+    then every cluster becomes one vertex and the moves go on, until a level
+    brings nothing more. Returns (period, name, cluster, size), where
+    ``cluster`` is the name of a community of the level's vertices and
+    ``size`` the number of communities in the cluster.
     """
     by = list(by)
     spark = graph.sparkSession
-    keys = ", ".join(by)
-    tag = uuid.uuid4().hex[:10]
-    graph_view = f"tl_graph_{tag}"
-    graph.select(*by, "name", "neighbor", "weight").createOrReplaceTempView(graph_view)
-    labels = materialize(graph.select(*by, "name").distinct().withColumn("label", F.col("name")))
-    on_g = " AND ".join(f"g.{c} = l.{c}" for c in by)
-    on_s = " AND ".join(f"s.{c} = c.{c}" for c in by)
-    g_keys = ", ".join(f"g.{c}" for c in by)
-    s_keys = ", ".join(f"s.{c}" for c in by)
-    step = f"""
-        WITH s AS (
-          SELECT {g_keys}, g.name, l.label, sum(g.weight) AS score
-          FROM {graph_view} AS g JOIN {{labels}} AS l ON {on_g} AND g.neighbor = l.name
-          GROUP BY {g_keys}, g.name, l.label),
-        r AS (
-          SELECT {s_keys}, s.name, s.label,
-                 row_number() OVER (PARTITION BY {s_keys}, s.name
-                                    ORDER BY s.score DESC, CASE WHEN s.label = c.label THEN 0 ELSE 1 END,
-                                             s.label ASC) AS rn
-          FROM s JOIN {{labels}} AS c ON {on_s} AND s.name = c.name)
-        SELECT {keys}, name, label FROM r WHERE rn = 1"""
-    for i in range(iterations):
-        view = f"tl_labels_{tag}_{i}"
-        labels.createOrReplaceTempView(view)
-        labels = spark.sql(step.format(labels=view))
-        if (i + 1) % checkpoint_every == 0 or i + 1 == iterations:
-            labels = materialize(labels)
-        spark.catalog.dropTempView(view)
-    spark.catalog.dropTempView(graph_view)
-    sizes = labels.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, [*by, "label"]).select(*by, "name", F.col("label").alias("cluster"), "size")
+    edges = materialize(graph.select(*by, F.col("name").alias("a"), F.col("neighbor").alias("b"), F.col("weight").cast("double").alias("weight")))
+    members = edges.select(*by, F.col("a").alias("name"), F.col("a").alias("cluster")).distinct()
+    best, tag = None, uuid.uuid4().hex[:10]
+    for _ in range(levels):
+        places = materialize(edges.groupBy(*by, F.col("a").alias("vertex")).agg(F.sum("weight").alias("degree")).withColumn("cluster", F.col("vertex")))
+        best = _modularity(edges, places, by) if best is None else best
+        edges.createOrReplaceTempView(f"tl_edges_{tag}")
+        quiet = 0
+        for i in range(2 * rounds):
+            places.createOrReplaceTempView(f"tl_places_{tag}")
+            moved = materialize(_moved(spark, f"tl_edges_{tag}", f"tl_places_{tag}", by, i % 2 == 1, i // 2 % 2))
+            quiet = quiet + 1 if moved.where("cluster <> own").isEmpty() else 0
+            places = moved.drop("own")
+            if quiet == 4:  # both halves of the vertices, in both directions
+                break
+        reached = _modularity(edges, places, by)
+        if reached <= best + 1e-9:
+            break
+        best, of = reached, places.select(*by, "vertex", "cluster")
+        members = materialize(members.withColumnRenamed("cluster", "vertex").join(of, [*by, "vertex"]).select(*by, "name", "cluster"))
+        edges = materialize(edges.join(of.withColumnsRenamed({"vertex": "a", "cluster": "x"}), [*by, "a"])
+                            .join(of.withColumnsRenamed({"vertex": "b", "cluster": "y"}), [*by, "b"])
+                            .groupBy(*by, F.col("x").alias("a"), F.col("y").alias("b")).agg(F.sum("weight").alias("weight")))
+    for view in ("edges", "places"):
+        spark.catalog.dropTempView(f"tl_{view}_{tag}")
+    sizes = members.groupBy(*by, "cluster").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, [*by, "cluster"]).select(*by, "name", "cluster", "size")

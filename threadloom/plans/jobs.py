@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadloom.operators import (alike, approx, clean, communities as cm, graphs, ingest, pagerank as pr, quality, ranks,
                                   serving, structure)
-from threadloom.plans import maintenance, searches
+from threadloom.plans import graph_refresh, maintenance, searches
 from threadloom.schemas import PERIOD
 from threadloom.session import materialize, scratch_path
 from threadloom.sources import dumps, edge_lists, sinks, tables
@@ -139,6 +139,11 @@ def monthly_ranks(spark: SparkSession, data_dir: str, rounds: int = pr.ROUNDS) -
     return pr.pagerank(edges_of(spark, data_dir), rounds=rounds)
 
 
+def rank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the monthly ranks still move in each of the 25 rounds."""
+    return pr.rank_convergence(edges_of(spark, data_dir))
+
+
 def pagerank_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly ranks after 25 rounds, written partitioned by year and month."""
     path = _out(spark, out_dir, "monthly_ranks")
@@ -243,6 +248,28 @@ def community_graph_yearly(spark: SparkSession, data_dir: str, out_dir: str | No
     return _store(yearly_graph_of(spark, data_dir), path, *_dumps(spark, data_dir), keys=["name", "neighbor"], by=["year"])
 
 
+def refresh_community_graph(spark: SparkSession, data_dir: str, months: Sequence[Sequence[int]] | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Bring the stored yearly graph up to date with ``months``, by default the last month of every year; the changed pairs.
+
+    Where no graph is stored yet, one is built from the other months first.
+    """
+    root = _out(spark, out_dir, "yearly_graph")
+    raw = _dumps(spark, data_dir)
+    known = set(maintenance.dump_periods(*raw).values())
+    if months is None:
+        months = [max(m for m in known if m[0] == year) for year in {y for y, _ in known}]
+
+    def counts(chosen) -> DataFrame:
+        posts, comments = (maintenance.of_months(r, chosen) for r in raw)
+        return cm.activity_counts(clean.activity(clean.clean_posts(posts), clean.clean_comments(comments)))
+
+    if not sinks.path_exists(spark, root):
+        earlier = known - {tuple(m) for m in months}
+        graph_refresh.deliver_months(counts(earlier), root, earlier)
+    return graph_refresh.deliver_months(counts(months), root, months)
+
+
 def publish_community_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each month's adjacency maps, written as a keyed table by period and name."""
     path = _out(spark, out_dir, "community_maps")
@@ -416,17 +443,19 @@ def comments_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest of raw dump lines
 
-def write_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
+def write_ingest(lines: DataFrame, out_dir: str, months: Sequence[Sequence[int]] | None = None) -> DataFrame:
     """Parse dump lines and store them in one pass, clean rows and refused lines in folders of their own.
 
     ``out_dir`` is partitioned by outcome ('clean' or 'refused'), kind and
     period, so both outcomes of a month are replaced together and other months
     stay. Clean rows keep only the name of their file, refused ones the whole
-    line and the reason.
+    line and the reason. ``months`` are those that the run replaces, by default
+    those of the lines' files.
     """
-    files = maintenance.dump_periods(lines, file="file") if sinks.path_exists(lines.sparkSession, out_dir) else None
-    covered = None if files is None else {(outcome, kind, *period) for name, period in files.items()
-                                          for outcome in ingest.OUTCOMES for kind in ("post", "comment")}
+    if months is None and sinks.path_exists(lines.sparkSession, out_dir):
+        months = set(maintenance.dump_periods(lines, file="file").values())
+    covered = None if months is None else {(outcome, kind, *month) for month in months
+                                           for outcome in ingest.OUTCOMES for kind in ("post", "comment")}
     stored = ingest.stored_lines(ingest.parse_dump_lines(lines))
     sinks.write_periods(stored, out_dir, ingest.STORED_BY, covered)
     return sinks.read_stored(lines.sparkSession, out_dir, stored.schema)
@@ -444,6 +473,15 @@ def dump_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest.refused_lines(stored)
 
 
+def ingest_manifest_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the dump files of the manifest's months alone; files, lines, kept and refused lines per month and kind."""
+    months = maintenance.manifest_months(tables.dump_manifest(spark, data_dir))
+    lines = maintenance.of_months(tables.dump_lines(spark, data_dir), months, file="file")
+    listed = spark.createDataFrame([(*m, kind) for m in months for kind in ("post", "comment")], "year int, month int, kind string")
+    stored = sinks.in_periods(write_ingest(lines, out_dir or scratch_path(spark, "ingest"), months), PERIOD, months)
+    return ingest.line_counts(stored, listed)
+
+
 def ingest_dump_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """Ingest dump files from storage (plain or '.bz2' JSON lines) into ``out_dir``."""
     return ingest.clean_rows(write_ingest(dumps.read_dump_files(spark, paths), out_dir))

@@ -81,6 +81,7 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partition_by: Seq
         ordered.write.format(fmt).options(**(options or {})).mode("overwrite").save(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
     """A stored table by its schema, which also an empty table can be read with."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.names)
