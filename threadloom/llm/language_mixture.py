@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.llm.models import SharedModel
 from threadloom.llm.textbatch import map_texts, text_slices
 
 BITS = 17
@@ -138,7 +139,7 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text",
     text that is null or has no letter gets ``und``, 0 and an empty mixture,
     as does every text under a model without languages.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = SharedModel(df.sparkSession, model)
     kind = pa.map_(pa.string(), pa.float64())
 
     def compute(data: np.ndarray, at: np.ndarray):

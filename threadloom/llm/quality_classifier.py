@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.llm.models import SharedModel, hash_sample
 from threadloom.llm.textbatch import map_texts, mix, shingle_hashes, span_hashes, text_slices, word_spans
 from threadloom.session import materialize
 
@@ -97,13 +98,13 @@ def text_features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id",
                    text: str = "text", sample: int = 12_000, seed: int = 1) -> DataFrame:
-    """The (text, label) rows of at most ``sample`` labels of 0 or 1, those with the smallest hashes of their id.
+    """The (text, label) rows of about ``sample`` labels of 0 or 1, those with the smallest hashes of their id.
 
     The sample is small enough to be sent to every task, so the texts of all
     other documents stay where they are.
     """
-    chosen = (labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, label)
-              .orderBy(F.xxhash64(id_col, F.lit(seed)), id_col, label).limit(sample))
+    usable = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, label)
+    chosen = hash_sample(usable, F.xxhash64(id_col, F.lit(seed)), sample)
     return materialize(docs.select(id_col, text).join(F.broadcast(chosen), id_col).select(text, label))
 
 
@@ -217,7 +218,7 @@ def _packed_features(data: np.ndarray, at: np.ndarray):
 def score_quality(df: DataFrame, model: QualityModel, text: str = "text", keep: Sequence[str] | None = None,
                   output: str = "score") -> DataFrame:
     """Add the chance, 0 to 1, that each whole text is of class 1; a null text scores like an empty one."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = SharedModel(df.sparkSession, model)
 
     def compute(data: np.ndarray, at: np.ndarray):
         return [shared.value.scores(*text_features(data, at))]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadloom.llm.models import SharedModel, hash_sample
 from threadloom.llm.textbatch import WORD_BREAK, map_texts, mix, shingle_hashes, span_hashes, word_spans
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -159,12 +160,13 @@ def fit_rules(labelled: DataFrame, label: str = "quality", sample: int = 50_000,
 
     The threshold is the path length that separates the labelled classes best,
     where losing the share ``most_lost`` of the good rows weighs as much as
-    keeping a tenth of the others. At most ``sample`` rows are used, those
-    with the smallest hashes of their counts. Without rows of both classes no
+    keeping a tenth of the others. About ``sample`` rows are used, those with
+    the smallest hashes. Without rows of both classes no
     document is anomalous.
     """
-    rows = (labelled.where(F.col(label).isin(0, 1) & ~failed_basics()).select(*COUNTS, label)
-            .orderBy(F.xxhash64(*COUNTS, F.lit(seed)), *COUNTS, label).limit(sample).toPandas())
+    usable = labelled.where(F.col(label).isin(0, 1) & ~failed_basics())
+    order = F.xxhash64(*[c for c in labelled.columns if c not in (*COUNTS, label)], *COUNTS, F.lit(seed))
+    rows = hash_sample(usable, order, sample).select(*COUNTS, label).toPandas().sort_values([*COUNTS, label])
     good = rows[label].to_numpy() == 1
     table = _shares([rows[c].to_numpy() for c in COUNTS])
     forest = grow_forest(table[good], seed=seed)
@@ -180,7 +182,7 @@ def fit_rules(labelled: DataFrame, label: str = "quality", sample: int = 50_000,
 
 def judge_documents(statistics: DataFrame, forest: IsolationForest) -> DataFrame:
     """Add path_length, base_failed and kept to rows with the counts of rule_statistics."""
-    shared = statistics.sparkSession.sparkContext.broadcast(forest)
+    shared = SharedModel(statistics.sparkSession, forest)
     rows = statistics.drop("path_length", "base_failed", "kept")
     schema = T.StructType([*rows.schema, T.StructField("path_length", T.DoubleType())])
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadloom.llm.models import SharedModel
 from threadloom.llm.textbatch import text_slices
 
 ROLES = ("system", "user", "assistant")
@@ -139,7 +140,7 @@ def render_chat(turns: list[dict[str, str]]) -> str:
 def parse_transcripts(df: DataFrame, model: RoleModel, text: str = "text",
                       keep: Sequence[str] | None = None) -> DataFrame:
     """Add the recovered turns and the canonical chat text of each transcript; none and empty for null or blank text."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = SharedModel(df.sparkSession, model)
     passed = [f for f in df.schema if f.name.lower() not in ("turns", "chat") and (keep is None or f.name in keep)]
     schema = T.StructType([*passed, T.StructField("turns", TURNS), T.StructField("chat", T.StringType())])
     kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))

@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.llm.models import hash_sample
 from threadloom.llm.shared_files import read_all, write_new
 from threadloom.llm.textbatch import text_slices
 from threadloom.session import materialize, scratch_path
@@ -35,15 +36,16 @@ def payload_digest(payload: bytes) -> str:
 
 def build_dictionary(pages: DataFrame, html: str = "html", size: int = 64_000, sample: int = 1_000,
                      seed: int = 5) -> bytes:
-    """A dictionary from at most ``sample`` pages, those with the smallest hashes; empty if they are too few to learn from.
+    """A dictionary from about ``sample`` pages, those with the smallest hashes; empty if they are too few to learn from.
 
     A page longer than 64,000 characters gives a piece of that length from
     anywhere in it, so at most 256,000 bytes a page are collected.
     """
     order = F.xxhash64(html, F.lit(seed))
     start = F.pmod(F.xxhash64(html, F.lit(seed + 1)), F.greatest(F.length(html) - 64_000, F.lit(0)) + 1).cast("int") + 1
-    pieces = pages.where(F.length(html) > 0).select(order.alias("order"), F.substring(html, start, F.lit(64_000)).alias("piece"))
-    samples = [r.piece.encode() for r in pieces.orderBy("order", "piece").limit(sample).collect()]
+    chosen = hash_sample(pages.where(F.length(html) > 0), order, sample)
+    pieces = chosen.groupBy(order.alias("order")).agg(F.min(F.substring(html, start, F.lit(64_000))).alias("piece"))
+    samples = [r.piece.encode() for r in sorted(pieces.collect())]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except (ValueError, zstandard.ZstdError):
