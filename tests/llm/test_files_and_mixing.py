@@ -7,13 +7,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from threadloom.llm import bpe_transducer, shared_files, source_mixing, token_store, transcripts, web_archive, winnowing
 from threadloom.llm.jobs import word_vocabulary
-from threadloom.llm.token_words import WordVocabulary, encode_slice
+from threadloom.llm.token_words import SliceEncoder, WordVocabulary
 
 
 @pytest.fixture(scope="module")
@@ -232,8 +233,20 @@ def test_vocabulary_splits_like_the_library(definition):
     vocabulary = WordVocabulary(definition)
     for code in [*range(0x250), 0x3A3, 0x65E5]:
         text = f"a{chr(code)}1{chr(code)}. {chr(code)}"
-        assert encode_slice(vocabulary, [text]).ids.tolist() == vocabulary.tokenizer.encode(text, add_special_tokens=False).ids, hex(code)
+        assert SliceEncoder(vocabulary).encode(pa.array([text])).ids.tolist() == vocabulary.tokenizer.encode(text, add_special_tokens=False).ids, hex(code)
 
 
 def test_vocabulary_path_comes_from_the_environment():
     assert word_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) == word_vocabulary()
+
+
+def test_slices_share_pieces_and_texts_may_mix(definition):
+    """Texts of plain characters, special strings, unusual white space and null, in slices that outgrow the kept pieces."""
+    vocabulary = WordVocabulary(definition)
+    encoder = SliceEncoder(vocabulary, most_pieces=50)
+    texts = odd_texts(5) + ["a\x1cb", "a\x85b", "a\xa0b c", " lead", "trail ", "\u2003x\u3000", "é İ ß", "a<|endoftext|>b the"]
+    for first in range(0, len(texts), 40):
+        part = texts[first:first + 40]
+        table = encoder.encode(pa.array(part, pa.string()))
+        for text, start, size in zip(part, table.starts, table.sizes):
+            assert table.ids[start:start + size].tolist() == vocabulary.tokenizer.encode(text or "", add_special_tokens=False).ids, text

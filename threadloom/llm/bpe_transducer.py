@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadloom.llm.textbatch import text_slices
-from threadloom.llm.token_words import IdTable, WordVocabulary, encode_slice, token_strings, word_ids
-from threadloom.session import scratch_path
+from threadloom.llm.token_words import IdTable, SliceEncoder, WordVocabulary, text_pieces, token_strings, word_ids
+from threadloom.session import materialize, scratch_path
 
 SLICE_BYTES = 4 << 20
 _PARTS = (("arcs", np.int64), ("targets", np.int32), ("before", np.int32), ("final", np.uint8),
@@ -118,7 +118,12 @@ class WordTransducer:
 
 
 def frequent_words(df: DataFrame, text: str, definition: str, words: int) -> list[str]:
-    """The most frequent words of all texts, at most ``words`` of them."""
+    """The most frequent words of all texts, at most ``words`` of them.
+
+    Words are taken in classes of about equal frequency. A class that no
+    longer fits is left out whole, so the driver receives no more than the
+    result, whatever the number of tasks.
+    """
     shared = df.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterable[pa.RecordBatch]):
@@ -134,14 +139,23 @@ def frequent_words(df: DataFrame, text: str, definition: str, words: int) -> lis
                                               ["word", "n"])
 
         for rows, _, _ in text_slices(batches, text, SLICE_BYTES):
-            for value in rows.column(text).to_pylist():
-                counts.update(vocabulary.units(value or ""))
+            pieces, order, _ = text_pieces(vocabulary, rows.column(text))
+            for piece, n in zip(pieces, np.bincount(order, minlength=len(pieces)).tolist()):
+                if n:
+                    counts[piece] += n
             if len(counts) > 500_000:
                 yield totals()
         yield totals()
 
-    counted = df.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(words).collect()]
+    counted = materialize(df.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                          .withColumn("class", F.floor(F.log2("n") * 64)))
+    least, taken = None, 0
+    for r in sorted(counted.groupBy("class").count().collect(), reverse=True):
+        taken += r["count"]
+        if taken > words:
+            break
+        least = r["class"]
+    return [] if least is None else [r.word for r in counted.where(F.col("class") >= least).select("word").collect()]
 
 
 def publish_transducer(spark: SparkSession, transducer: WordTransducer) -> str:
@@ -185,8 +199,9 @@ def encode_texts(df: DataFrame, definition: str, text: str = "text", keep: Seque
             begin[rest], size[rest] = len(ids) + merged.starts, merged.sizes
             return IdTable(np.concatenate((ids, merged.ids)), begin, size)
 
+        encoder = SliceEncoder(vocabulary, look_up)
         for rows, _, _ in text_slices(batches, text, SLICE_BYTES):
-            table = encode_slice(vocabulary, rows.column(text).to_pylist(), look_up)
+            table = encoder.encode(rows.column(text))
             column = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(table.sizes))), pa.int32()),
                                               pa.array(table.ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*(rows.column(f.name) for f in passed), column], schema.names)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from threadloom.llm.bpe_transducer import SLICE_BYTES
 from threadloom.llm.shared_files import read_all, write_new
 from threadloom.llm.textbatch import text_slices
-from threadloom.llm.token_words import WordVocabulary, encode_slice
+from threadloom.llm.token_words import SliceEncoder, WordVocabulary
 from threadloom.session import materialize, scratch_path
 
 MAGIC = b"TLTOKEN1"
@@ -98,6 +98,7 @@ def write_tokens(df: DataFrame, definition: str, folder: str | None = None, id_c
 
     def run(batches: Iterable[pa.RecordBatch]):
         vocabulary = WordVocabulary(shared.value)
+        encoder = SliceEncoder(vocabulary)
         bits = max((vocabulary.size - 1).bit_length(), *(k.bit_length() for k in closing), 1)
         held: list[tuple] = []
         size = number = 0
@@ -113,7 +114,7 @@ def write_tokens(df: DataFrame, definition: str, folder: str | None = None, id_c
                 ["file", "first_id", "part", "n_ids"])
 
         for rows, _, _ in text_slices(batches, "text", SLICE_BYTES):
-            table = encode_slice(vocabulary, rows.column("text").to_pylist())
+            table = encoder.encode(rows.column("text"))
             ids, lengths = table.ids, table.sizes
             if closing:
                 ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
