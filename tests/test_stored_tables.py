@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, assert_same_bag, rows_of
-from threadloom.operators import alike, communities as cm, ingest, pagerank, structure
+from threadloom.operators import alike, communities as cm, ingest, pagerank, ranks, structure
 from threadloom.plans import graph_refresh, jobs, maintenance
 
 
@@ -90,6 +90,10 @@ def test_files_of_other_months_are_not_read(spark, sf_small):
     assert "PushedFilters: [In(file" in (plan := chosen._jdf.queryExecution().executedPlan().toString()) or "EqualTo(file" in plan, plan
 
 
+def test_history_by_month(spark, odd_dir):
+    assert_matches_sql(jobs.rank_history_by_month(spark, odd_dir), odd_dir, ranks.RANK_HISTORY_BY_MONTH_SQL)
+
+
 def test_convergence(spark, odd_dir):
     assert_matches_sql(jobs.rank_convergence(spark, odd_dir), odd_dir, pagerank.RANK_CONVERGENCE_SQL)
 

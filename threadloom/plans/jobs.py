@@ -169,6 +169,16 @@ def rank_history(spark: SparkSession, data_dir: str, years: Sequence[int] = rank
     return spark.read.schema(history.schema).parquet(path)
 
 
+def rank_history_by_month(spark: SparkSession, data_dir: str, months: Sequence[Sequence[int]] | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Every ranked user's rank in each month with dumps, written as a serving table sorted by name, year and month."""
+    path = _out(spark, out_dir, "rank_history_by_month")
+    months = months or set(maintenance.dump_periods(*_dumps(spark, data_dir)).values())
+    history = ranks.rank_history_by_month(monthly_ranks(spark, data_dir), months)
+    sinks.write_keyed(history, path, ["name", "year", "month"])
+    return sinks.read_stored(spark, path, history.schema)
+
+
 def top_users_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     yearly = ranks.yearly_ranks(monthly_ranks(spark, data_dir))
     return ranks.top_ranked(yearly, ["year"], "avg_rank", k)
