@@ -1,14 +1,12 @@
 """Iterative graph jobs: comment depth in reply threads and connected groups of users.
 
-Both run a fixed plan per step, expressed as one SQL statement over
-temporary views, and cut the lineage with reliable checkpoints. They stop as
-soon as a step changes nothing; the number of steps grows with the logarithm
-of the thread depth or of the component size, not with the data.
+Both run a fixed plan per step and cut the lineage with reliable checkpoints.
+They stop as soon as a step changes nothing; the number of steps grows with the
+logarithm of the thread depth or of the component size, not with the data.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Sequence
 
@@ -27,49 +25,35 @@ def _view(df: DataFrame, name: str) -> str:
     return view
 
 
-def comment_thread_depth(raw_comments: DataFrame, max_steps: int | None = None) -> DataFrame:
+def comment_thread_depth(raw_comments: DataFrame) -> DataFrame:
     """Depth of every comment under its post: 1 for a top-level reply, parent's depth + 1 below.
 
-    Pointer jumping: each unresolved comment holds a pointer to an ancestor
-    and its distance; each step replaces the pointer by the ancestor's own
-    pointer, doubling the distance covered. A chain that reaches a missing
-    comment, a NULL parent or another prefix gives NULL, and so does a cycle,
-    which is left unresolved after the step limit. Copies of a comment agree
-    on their parent, except that a removed revision may have lost it; the
-    parent and post are taken from the copies that still carry them.
+    Pointer jumping: each open comment holds a pointer to an ancestor and its
+    distance; each step replaces the pointer by the ancestor's own pointer,
+    doubling the distance covered. Comments that reach their post are settled
+    and only looked up from then on. A chain that reaches a missing comment, a
+    NULL parent or another prefix gives NULL, and so does a cycle, which is
+    still open when the steps cover more comments than there are. Copies of a
+    comment agree on their parent, except that a removed revision may have lost
+    it; the parent and post are taken from the copies that still carry them.
     """
     spark = raw_comments.sparkSession
-    nodes = (raw_comments.groupBy("id")
-             .agg(F.max("parent_id").alias("parent_id"), F.max("link_id").alias("link_id")))
+    nodes = materialize(raw_comments.groupBy("id").agg(F.max("parent_id").alias("parent_id"), F.max("link_id").alias("link_id")))
     parent = F.col("parent_id")
-    state = nodes.select(
-        "id", post_id_of_link("link_id").alias("post_id"),
-        F.when(parent.startswith(POST_REF), F.lit("done"))
-         .when(parent.startswith(COMMENT_REF), F.lit("open"))
-         .otherwise(F.lit("dead")).alias("status"),
-        F.when(parent.startswith(COMMENT_REF), F.substring(parent, len(COMMENT_REF) + 1, 1 << 30)).alias("ptr"),
-        F.lit(1).alias("dist"))
-    state = materialize(state)
-    total = state.count()
-    steps = max_steps or (int(math.log2(max(total, 2))) + 2)
-    step_sql = """
-        SELECT s.id, s.post_id,
-               CASE WHEN s.status <> 'open' THEN s.status
-                    WHEN a.id IS NULL THEN 'dead'
-                    WHEN a.status = 'open' THEN 'open'
-                    ELSE a.status END AS status,
-               CASE WHEN s.status = 'open' AND a.status = 'open' THEN a.ptr END AS ptr,
-               CASE WHEN s.status = 'open' AND a.id IS NOT NULL AND a.status <> 'dead'
-                    THEN s.dist + a.dist ELSE s.dist END AS dist
-        FROM {state} AS s LEFT JOIN {state} AS a ON s.status = 'open' AND a.id = s.ptr"""
-    for _ in range(steps):
-        view = _view(state, "depth")
-        state = materialize(spark.sql(step_sql.format(state=view)))
-        spark.catalog.dropTempView(view)
-        if state.where(F.col("status") == "open").limit(1).count() == 0:
-            break
-    return state.select("id", "post_id",
-                        F.when(F.col("status") == "done", F.col("dist")).cast("int").alias("depth"))
+    settled = nodes.where(parent.startswith(POST_REF)).select("id", F.lit(1).cast("long").alias("dist"))
+    open_rows = nodes.where(parent.startswith(COMMENT_REF)).select(
+        "id", F.substring(parent, len(COMMENT_REF) + 1, 1 << 30).alias("ptr"), F.lit(1).cast("long").alias("dist"))
+    covered, total = 1, nodes.count()
+    while covered <= total and not open_rows.isEmpty():
+        known = settled.select("id", F.lit(None).cast("string").alias("ptr"), "dist").unionByName(open_rows)
+        ancestors = known.select(F.col("id").alias("ptr"), F.col("ptr").alias("next"), F.col("dist").alias("more"))
+        step = open_rows.join(ancestors, "ptr").select("id", F.col("next").alias("ptr"), (F.col("dist") + F.col("more")).alias("dist"))
+        step = materialize(step.repartition("id"))  # a broadcast join would keep the partitions of all earlier steps
+        settled = settled.unionByName(step.where("ptr IS NULL").select("id", "dist"))
+        open_rows = step.where("ptr IS NOT NULL")
+        covered *= 2
+    return (nodes.join(settled, "id", "left")
+            .select("id", post_id_of_link("link_id").alias("post_id"), F.col("dist").cast("int").alias("depth")))
 
 
 COMMENT_THREAD_DEPTH_SQL = """
@@ -88,7 +72,7 @@ GROUP BY n.id, n.link_id
 """
 
 
-def reply_components(edges: DataFrame, by: Sequence[str] = PERIOD, max_steps: int = 64) -> DataFrame:
+def reply_components(edges: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
     """Groups of users linked by replies within a period, ignoring direction.
 
     Alternating large-star and small-star steps on the undirected edge set:
@@ -122,8 +106,9 @@ def reply_components(edges: DataFrame, by: Sequence[str] = PERIOD, max_steps: in
           FROM e JOIN m ON {on} AND e.u = m.u WHERE e.v <> m.mu
           UNION ALL
           SELECT {keys}, mu AS a, u AS b FROM m WHERE u <> mu) AS t"""
-    previous = None
-    for _ in range(max_steps):
+    previous, signature = None, ()
+    while signature != previous:
+        previous = signature
         for sql in (large_star, small_star):
             view = _view(current, "cc")
             nxt = spark.sql(sql.format(edges=view))
@@ -131,9 +116,6 @@ def reply_components(edges: DataFrame, by: Sequence[str] = PERIOD, max_steps: in
             spark.catalog.dropTempView(view)
             current = nxt
         signature = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*by, "a", "b"))).first()
-        if signature == previous:
-            break
-        previous = signature
     labels = current.groupBy(*by, F.col("b").alias("name")).agg(F.min("a").alias("component"))
     named = (vertices.join(labels, [*by, "name"], "left")
              .select(*by, "name", F.coalesce("component", "name").alias("component")))

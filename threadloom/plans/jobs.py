@@ -499,11 +499,14 @@ def ingest_dump_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored-table maintenance
 
-def latest_comment_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Comment versions table keyed by id, built by upserting each monthly dump as one batch."""
+def latest_comment_versions(spark: SparkSession, data_dir: str, months: Sequence[Sequence[int]] | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Comment versions table keyed by id, built by upserting each monthly dump as one batch.
+
+    With ``months``, only their dumps are merged into the table under ``out_dir``.
+    """
     path = _out(spark, out_dir, "comment_versions")
-    raw = tables.raw_comments(spark, data_dir)
-    maintenance.merge_comment_versions(spark, raw, path)
+    maintenance.merge_monthly_dumps(tables.raw_comments(spark, data_dir), path, months)
     return maintenance.read_comment_versions(spark, path)
 
 
@@ -557,37 +560,44 @@ def _landing(spark: SparkSession, data_dir: str, name: str) -> str:
     return path if sinks.is_folder(spark, path) else f"{data_dir}::{name}.parquet"
 
 
-def stream_clean_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          files_per_batch: int = 1000) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_clean_comments(spark, _landing(spark, data_dir, "raw_comments"), out_dir)
+    return sj.stream_clean_comments(spark, _landing(spark, data_dir, "raw_comments"), out_dir, files_per_batch)
 
 
-def stream_ingest_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ingest_dump_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             files_per_batch: int = 1000) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_ingest_dump_lines(spark, _landing(spark, data_dir, "dump_lines"), out_dir)
+    return sj.stream_ingest_dump_lines(spark, _landing(spark, data_dir, "dump_lines"), out_dir, files_per_batch)
 
 
-def stream_dedup_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedup_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          files_per_batch: int = 1000) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_dedup_comments(spark, _landing(spark, data_dir, "raw_comments"), out_dir)
+    return sj.stream_dedup_comments(spark, _landing(spark, data_dir, "raw_comments"), out_dir, files_per_batch)
 
 
-def stream_activity_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_activity_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           files_per_batch: int = 1000) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_activity_counts(spark, _landing(spark, data_dir, "raw_comments"), out_dir)
+    return sj.stream_activity_counts(spark, _landing(spark, data_dir, "raw_comments"), out_dir, files_per_batch)
 
 
-def stream_reply_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_reply_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       files_per_batch: int = 1000) -> DataFrame:
     from threadloom.streaming import jobs as sj
     return sj.stream_reply_edges(spark, _landing(spark, data_dir, "raw_posts"),
-                                 _landing(spark, data_dir, "raw_comments"), out_dir)
+                                 _landing(spark, data_dir, "raw_comments"), out_dir, files_per_batch)
 
 
-def stream_daily_community_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_community_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                    files_per_batch: int = 1000) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_daily_community_activity(spark, _landing(spark, data_dir, "raw_comments"), out_dir)
+    return sj.stream_daily_community_activity(spark, _landing(spark, data_dir, "raw_comments"), out_dir, files_per_batch)
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         files_per_batch: int = 1000) -> DataFrame:
     from threadloom.streaming import jobs as sj
-    return sj.stream_user_sessions(spark, _landing(spark, data_dir, "raw_comments"), out_dir)
+    return sj.stream_user_sessions(spark, _landing(spark, data_dir, "raw_comments"), out_dir, files_per_batch)

@@ -13,7 +13,7 @@ from threadloom.functions.periods import MANIFEST_PATTERN, dump_month, dump_year
 from threadloom.functions.text import DELETED_AUTHOR, kept_author
 from threadloom.operators import clean
 from threadloom.schemas import PERIOD, RAW_COMMENTS
-from threadloom.session import materialize, scratch_path
+from threadloom.session import materialize
 from threadloom.sources import sinks
 
 VERSION_COLUMNS = [f.name for f in RAW_COMMENTS.fields]
@@ -45,28 +45,43 @@ def merge_comment_versions(spark: SparkSession, batch: DataFrame, table_path: st
     For each id the version with the latest retrieval wins, so an older
     retrieval never replaces a newer one and merging a batch twice changes
     nothing; the order in which batches are merged does not matter. Only the
-    partitions the batch touches are rewritten. The merge result is written to
-    a staging folder first, because Spark cannot overwrite the files it reads.
+    partitions the batch touches are read and rewritten. Where some of them
+    are stored, the merged rows are saved first, because Spark cannot
+    overwrite the files it reads.
     """
-    incoming = _with_written_month(latest_versions(batch.select(*VERSION_COLUMNS)))
-    incoming = materialize(incoming)
-    touched = [tuple(r) for r in incoming.select(*VERSION_PARTITIONS).distinct().collect()]
+    batch = _with_written_month(batch.select(*VERSION_COLUMNS))
+    touched = [tuple(r) for r in batch.select(*VERSION_PARTITIONS).distinct().collect()]
     if not touched:
         return
-    combined = incoming
-    if sinks.path_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        wanted = spark.createDataFrame(touched, "written_year int, written_month int")
-        current = current.join(F.broadcast(wanted), VERSION_PARTITIONS, "left_semi")
-        combined = incoming.unionByName(current.select(*incoming.columns))
-    merged = _with_written_month(latest_versions(combined.select(*VERSION_COLUMNS)))
-    staging = scratch_path(spark, "versions-staging")
-    merged.write.mode("overwrite").partitionBy(*VERSION_PARTITIONS).parquet(staging)
-    sinks.write_periods(spark.read.parquet(staging), table_path, VERSION_PARTITIONS)
+    stored = sinks.path_exists(spark, table_path)
+    if stored:
+        current = sinks.read_stored(spark, table_path, batch.schema)
+        batch = batch.unionByName(sinks.in_periods(current, VERSION_PARTITIONS, touched))
+    merged = _with_written_month(latest_versions(batch.select(*VERSION_COLUMNS)))
+    sinks.write_periods(materialize(merged) if stored else merged, table_path, VERSION_PARTITIONS)
+
+
+def merge_monthly_dumps(raw_comments: DataFrame, table_path: str, months: Iterable[Sequence[int]] | None = None) -> None:
+    """Upsert the dump files of each month as a batch of its own, oldest first; by default those of all months.
+
+    A batch reads only its own files. Files whose names hold no month come
+    last, in one batch, unless ``months`` are chosen.
+    """
+    spark, periods = raw_comments.sparkSession, dump_periods(raw_comments)
+    wanted = sorted(set(periods.values()) if months is None else {(int(y), int(m)) for y, m in months})
+    for month in wanted:
+        names = [name for name, period in periods.items() if period == month]
+        merge_comment_versions(spark, raw_comments.where(F.col("dump").isin(names)), table_path)
+    if months is None:
+        unnamed = F.col("dump").isNull() | ~F.col("dump").isin(list(periods))
+        merge_comment_versions(spark, raw_comments.where(unnamed), table_path)
 
 
 def read_comment_versions(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*VERSION_COLUMNS)
+    """The versions table without its partition columns; empty before the first merge."""
+    if not sinks.path_exists(spark, table_path):
+        return spark.createDataFrame([], RAW_COMMENTS)
+    return sinks.read_stored(spark, table_path, RAW_COMMENTS)
 
 
 def dump_periods(*raw: DataFrame, file: str = "dump") -> dict[str, tuple[int, int]]:

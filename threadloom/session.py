@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +77,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "threadloom-runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder path under the checkpoint root whose files are removed at the end."""
+    path = scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` that computes it once.
 

@@ -17,8 +17,20 @@ from pyspark.sql import types as T
 
 
 def in_periods(df: DataFrame, by: Sequence[str], periods: Iterable[Sequence]) -> DataFrame:
-    """The rows of the listed periods, none if the list is empty."""
-    terms = [reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(by, values)]) for values in periods]
+    """The rows of the listed periods, none if the list is empty. Null is a value like others.
+
+    The filter holds one list of values for each combination of the columns
+    before the last, so that it stays small for long lists of days or months.
+    """
+    *outer, last = by
+    groups: dict[tuple, set] = {}
+    for *before, value in periods:
+        groups.setdefault(tuple(before), set()).add(value)
+    terms = []
+    for before, values in groups.items():
+        term = F.col(last).isin(sorted(values - {None}))
+        term = term | F.col(last).isNull() if None in values else term
+        terms.append(reduce(and_, [F.col(c).isNull() if v is None else F.col(c) == F.lit(v) for c, v in zip(outer, before)], term))
     return df.where(reduce(or_, terms, F.lit(False)))
 
 

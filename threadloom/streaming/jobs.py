@@ -31,13 +31,13 @@ from threadloom.functions.periods import utc_date
 from threadloom.functions.text import kept_author
 from threadloom.operators import clean, ingest
 from threadloom.schemas import PERIOD
-from threadloom.session import scratch_path
+from threadloom.session import scratch_path, staging_folder
 from threadloom.sources import sinks
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1,
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1000,
                 fmt: str = "parquet") -> DataFrame:
-    """A stream over the files arriving in a folder, a few files per micro-batch.
+    """A stream over the files arriving in a folder, at most ``files_per_batch`` of them in a micro-batch.
 
     ``source`` is a folder, or a folder and a file-name pattern joined by
     '::' (for example ``landing::RC_*``) to pick some of the files in it.
@@ -60,18 +60,20 @@ def _root(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or scratch_path(spark, name)
 
 
-def stream_clean_comments(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_comments(spark: SparkSession, source: str, out_dir: str | None = None,
+                          files_per_batch: int = 1000) -> DataFrame:
     """Clean comment records as they arrive, appended to a table partitioned by year and month."""
     from threadloom.schemas import RAW_COMMENTS
     root = _root(spark, out_dir, "stream_clean_comments")
     table = os.path.join(root, "clean_comments")
-    cleaned = clean.clean_comments(file_stream(spark, source, RAW_COMMENTS))
+    cleaned = clean.clean_comments(file_stream(spark, source, RAW_COMMENTS, files_per_batch))
     run_until_caught_up(cleaned.writeStream.format("parquet").partitionBy(*PERIOD)
                         .option("path", table).outputMode("append"), os.path.join(root, "_checkpoint"))
     return spark.read.parquet(table).select(*clean.CLEAN_COLUMNS)
 
 
-def stream_ingest_dump_lines(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def stream_ingest_dump_lines(spark: SparkSession, source: str, out_dir: str | None = None,
+                             files_per_batch: int = 1000) -> DataFrame:
     """Raw JSON dump lines ingested continuously; refused lines go to a quarantine table.
 
     Two streaming writes share the parsed stream, each with its own file sink
@@ -79,7 +81,7 @@ def stream_ingest_dump_lines(spark: SparkSession, source: str, out_dir: str | No
     """
     from threadloom.schemas import DUMP_LINES
     root = _root(spark, out_dir, "stream_ingest")
-    parsed = ingest.parse_dump_lines(file_stream(spark, source, DUMP_LINES))
+    parsed = ingest.parse_dump_lines(file_stream(spark, source, DUMP_LINES, files_per_batch))
     clean_table = os.path.join(root, "clean")
     reject_table = os.path.join(root, "quarantine")
     run_until_caught_up(ingest.ingest_rows(parsed).writeStream.format("parquet")
@@ -94,12 +96,13 @@ def stream_ingest_dump_lines(spark: SparkSession, source: str, out_dir: str | No
 DEDUP_COLUMNS = ["id", "retrieved_on", "dump", "author", "community", "link_id", "created_utc"]
 
 
-def stream_dedup_comments(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedup_comments(spark: SparkSession, source: str, out_dir: str | None = None,
+                          files_per_batch: int = 1000) -> DataFrame:
     """First copies of comment records, one per (id, retrieved_on), whatever the distance between copies."""
     from threadloom.schemas import RAW_COMMENTS
     root = _root(spark, out_dir, "stream_dedup")
     table = os.path.join(root, "first_copies")
-    first = (file_stream(spark, source, RAW_COMMENTS).select(*DEDUP_COLUMNS)
+    first = (file_stream(spark, source, RAW_COMMENTS, files_per_batch).select(*DEDUP_COLUMNS)
              .dropDuplicates(["id", "retrieved_on"]))
     run_until_caught_up(first.writeStream.format("parquet").option("path", table).outputMode("append"),
                         os.path.join(root, "_checkpoint"))
@@ -119,26 +122,25 @@ def replace_keyed_rows(batch: DataFrame, table: str, keys: Sequence[str], partit
     if touched:
         merged = batch
         if sinks.path_exists(spark, table):
-            schema = T.StructType([batch.schema[c] for c in partition_by])
-            wanted = spark.createDataFrame(touched, schema)
-            current = spark.read.parquet(table).join(F.broadcast(wanted), list(partition_by), "left_semi")
+            current = sinks.in_periods(sinks.read_stored(spark, table, batch.schema), partition_by, touched)
             changed = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
             same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
             kept = current.join(changed, same, "left_anti")
             merged = batch.unionByName(kept.select(*batch.columns))
-        staging = scratch_path(spark, "upsert-staging")
-        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-        sinks.write_periods(spark.read.parquet(staging), table, partition_by)
+        with staging_folder(spark, "upsert-staging") as staging:
+            merged.write.partitionBy(*partition_by).parquet(staging)
+            sinks.write_periods(sinks.read_stored(spark, staging, merged.schema), table, partition_by)
     batch.unpersist()
 
 
-def stream_activity_counts(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def stream_activity_counts(spark: SparkSession, source: str, out_dir: str | None = None,
+                           files_per_batch: int = 1000) -> DataFrame:
     """Running comment counts per (period, author, community), kept in a keyed table updated in place."""
     from threadloom.schemas import RAW_COMMENTS
     root = _root(spark, out_dir, "stream_activity_counts")
     table = os.path.join(root, "activity_counts")
     keys = [*PERIOD, "author", "community"]
-    counts = (clean.clean_comments(file_stream(spark, source, RAW_COMMENTS))
+    counts = (clean.clean_comments(file_stream(spark, source, RAW_COMMENTS, files_per_batch))
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda df, _: replace_keyed_rows(df, table, keys, PERIOD)))
@@ -147,7 +149,7 @@ def stream_activity_counts(spark: SparkSession, source: str, out_dir: str | None
 
 
 def stream_reply_edges(spark: SparkSession, posts_source: str, comments_source: str,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Reply edges from two streams, matching comments to posts of the same period in either arrival order.
 
     Comments are reduced to distinct (period, author, community, post) first;
@@ -157,11 +159,11 @@ def stream_reply_edges(spark: SparkSession, posts_source: str, comments_source:
     from threadloom.schemas import RAW_COMMENTS, RAW_POSTS
     root = _root(spark, out_dir, "stream_reply_edges")
     table = os.path.join(root, "reply_edges")
-    comments = (clean.clean_comments(file_stream(spark, comments_source, RAW_COMMENTS))
+    comments = (clean.clean_comments(file_stream(spark, comments_source, RAW_COMMENTS, files_per_batch))
                 .dropDuplicates(clean.CLEAN_COLUMNS)
                 .select(*[F.col(c).alias(f"c_{c}") for c in PERIOD], F.col("id").alias("c_id"),
                         F.col("author").alias("src")))
-    posts = (clean.clean_posts(file_stream(spark, posts_source, RAW_POSTS))
+    posts = (clean.clean_posts(file_stream(spark, posts_source, RAW_POSTS, files_per_batch))
              .select(*[F.col(c).alias(f"p_{c}") for c in PERIOD], F.col("id").alias("p_id"),
                      F.col("author").alias("dst")))
     cond = ((F.col("c_year") == F.col("p_year")) & (F.col("c_month") == F.col("p_month"))
@@ -173,7 +175,8 @@ def stream_reply_edges(spark: SparkSession, posts_source: str, comments_source:
     return spark.read.parquet(table).select(*PERIOD, "src", "dst")
 
 
-def stream_daily_community_activity(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_community_activity(spark: SparkSession, source: str, out_dir: str | None = None,
+                                    files_per_batch: int = 1000) -> DataFrame:
     """Comments and distinct commenters per community and UTC day of writing.
 
     The stream keeps a count per (community, day, author) in state and
@@ -184,7 +187,7 @@ def stream_daily_community_activity(spark: SparkSession, source: str, out_dir: s
     from threadloom.schemas import RAW_COMMENTS
     root = _root(spark, out_dir, "stream_daily_activity")
     table = os.path.join(root, "daily_authors")
-    raw = file_stream(spark, source, RAW_COMMENTS)
+    raw = file_stream(spark, source, RAW_COMMENTS, files_per_batch)
     rows = (raw.where(kept_author("author") & F.col("community").isNotNull())
             .select("community", "author", utc_date("created_utc").alias("day")))
     keys = ["community", "day", "author"]
@@ -228,7 +231,8 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
                     F.timestamp_micros("e").alias("session_end"), F.col("comments").cast("bigint")))
 
 
-def stream_user_sessions(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, source: str, out_dir: str | None = None,
+                         files_per_batch: int = 1000) -> DataFrame:
     """Sessions of each user's comments, over everything streamed so far, late records included.
 
     The stream appends the first copy of each clean comment id (exactly once,
@@ -237,7 +241,7 @@ def stream_user_sessions(spark: SparkSession, source: str, out_dir: str | None =
     from threadloom.schemas import RAW_COMMENTS
     root = _root(spark, out_dir, "stream_sessions")
     table = os.path.join(root, "comment_times")
-    firsts = (file_stream(spark, source, RAW_COMMENTS).where(kept_author("author"))
+    firsts = (file_stream(spark, source, RAW_COMMENTS, files_per_batch).where(kept_author("author"))
               .select("author", "id", "created_utc").dropDuplicates(["id"]))
     run_until_caught_up(firsts.writeStream.format("parquet").option("path", table).outputMode("append"),
                         os.path.join(root, "_checkpoint"))
