@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from threadloom.operators import clean
+from threadloom.operators import clean, communities as cm
 from threadloom.plans import jobs
 from threadloom.sources import tables
 
@@ -50,3 +50,10 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("build", [cm.community_pairs])
+def test_pairs_are_added_up_where_they_are_formed(spark, sf_small, build):
+    """There are far more pairs of communities than activity counts, so only the latter are shuffled."""
+    above = _plan(build(jobs.activity_counts(spark, sf_small))).split("Generate explode")[0]
+    assert "HashAggregate" in above and "Exchange" not in above, above

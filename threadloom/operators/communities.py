@@ -13,6 +13,7 @@ author with another community.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -21,9 +22,13 @@ from pyspark.sql import functions as F
 from threadloom.functions.periods import month_index
 from threadloom.operators.clean import ACTIVITY_SQL, CLEAN_COMMENTS_SQL, CLEAN_POSTS_SQL
 from threadloom.schemas import PERIOD
+from threadloom.session import materialize
 
-# Communities of one author that are paired with each other under one key.
-PAIR_GROUP = 500
+# Communities in a group; each two groups of a period are paired under one key.
+PAIR_GROUP = 2_000
+# Pairs, repeats by other authors included, that come under one key and into one task on average.
+PAIRS_PER_KEY = 5_000_000
+PAIRS_PER_TASK = 1_000_000
 # Entries of one piece of a stored map.
 MAP_PIECE = 10_000
 
@@ -50,39 +55,42 @@ def user_profiles(counts: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
 
 def paired_communities(counts: DataFrame, by: Sequence[str], values: Sequence[str],
                        group_size: int = PAIR_GROUP) -> DataFrame:
-    """Each author's pairs a < b of communities, as (by..., a, b) with a_<value> and b_<value> of each value column.
+    """Each author's pairs a < b of communities, as (by..., i, j, a, b) with a_<value> and b_<value> of each value column.
 
-    An author's communities are dealt into groups of about ``group_size``, and
-    every pair of groups is joined under a key of its own. So no key yields
-    more than about ``group_size`` squared pairs, however many communities an
-    author is active in, and the tasks stay alike at any size of the data.
+    Communities are dealt into groups of about ``group_size``. All pairs of the
+    groups i and j of a period lie in one partition, so what is added up by
+    (by..., i, j, a, b) needs no further shuffle. An author's communities travel
+    as one list for each group: pairs, of which there are far more, never do.
     """
     by = list(by)
-    c = counts.where(F.col("community").isNotNull()).select(*by, "author", "community", *values)
-    groups = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*by, "author")) / group_size).cast("int")
-    c = c.withColumn("groups", groups).withColumn("group", F.pmod(F.xxhash64("community"), F.col("groups")).cast("int"))
-
-    def side(name: str, first, last, *place) -> DataFrame:
-        other = c.select("*", F.explode(F.sequence(first, last)).alias("other"))
-        return other.select(*by, "author", *place, F.col("community").alias(name), *[F.col(v).alias(f"{name}_{v}") for v in values])
-
-    group, other = F.col("group"), F.col("other")
-    left = side("a", group, F.col("groups") - 1, group.alias("i"), other.alias("j"))
-    right = side("b", F.lit(0), group, other.alias("i"), group.alias("j"))
-    pairs = left.join(right, [*by, "author", "i", "j"]).where("i < j OR a < b")
-    turned = F.col("a") > F.col("b")
-    return pairs.select(*by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                        *[F.when(turned, F.col(f"b_{v}")).otherwise(F.col(f"a_{v}")).alias(f"a_{v}") for v in values],
-                        *[F.when(turned, F.col(f"a_{v}")).otherwise(F.col(f"b_{v}")).alias(f"b_{v}") for v in values])
+    c = materialize(counts.where(F.col("community").isNotNull()).select(*by, "author", "community", *values))
+    k = F.col("k").cast("double")
+    pairs = c.groupBy(*by, "author").agg(F.count(F.lit(1)).alias("k")).agg(F.sum(k * (k - 1) / 2)).first()[0] or 0
+    names = c.select("community").distinct().count()
+    groups = max(1, min(names, math.ceil(max(names / group_size, math.sqrt(pairs / PAIRS_PER_KEY)))))
+    lists = (c.withColumn("i", F.pmod(F.xxhash64("community"), F.lit(groups)).cast("int")).repartition(*by, "author")
+             .groupBy(*by, "author", "i").agg(F.collect_list(F.struct("community", *values)).alias("of_i")))
+    others = lists.withColumnsRenamed({"i": "j", "of_i": "of_j"})
+    met = (lists.join(others, [*by, "author"]).where("i < j OR i = j AND size(of_i) > 1").select(*by, "i", "j", "of_i", "of_j")
+           .repartitionByRange(math.ceil(pairs / PAIRS_PER_TASK) or 1, *by, "i", "j"))
+    x, y = F.col("x"), F.col("y")
+    opened = (met.select(*by, "i", "j", "of_j", F.explode("of_i").alias("x")).select(*by, "i", "j", "x", F.explode("of_j").alias("y"))
+              .where((F.col("i") < F.col("j")) | (x["community"] < y["community"])))
+    turned = x["community"] > y["community"]
+    return opened.select(*by, "i", "j", F.least(x["community"], y["community"]).alias("a"), F.greatest(x["community"], y["community"]).alias("b"),
+                         *[F.when(turned, y[v]).otherwise(x[v]).alias(f"a_{v}") for v in values],
+                         *[F.when(turned, x[v]).otherwise(y[v]).alias(f"b_{v}") for v in values])
+
+
+def grouped_pairs(counts: DataFrame, by: Sequence[str] = PERIOD, group_size: int = PAIR_GROUP) -> DataFrame:
+    """``community_pairs`` with the groups ``i`` and ``j`` that each pair was added up in."""
+    return (paired_communities(counts, by, ["n"], group_size).groupBy(*by, "i", "j", "a", "b")
+            .agg(F.sum(F.col("a_n") * F.col("b_n")).alias("weight"), F.count(F.lit(1)).alias("shared_users")))
 
 
 def community_pairs(counts: DataFrame, by: Sequence[str] = PERIOD, group_size: int = PAIR_GROUP) -> DataFrame:
-    """Pairs a < b of communities sharing an author, with ``weight`` and ``shared_users``.
-
-    The pair aggregation combines on the map side before its shuffle.
-    """
-    return (paired_communities(counts, by, ["n"], group_size).groupBy(*by, "a", "b")
-            .agg(F.sum(F.col("a_n") * F.col("b_n")).alias("weight"), F.count(F.lit(1)).alias("shared_users")))
+    """Pairs a < b of communities sharing an author, with ``weight`` and ``shared_users``."""
+    return grouped_pairs(counts, by, group_size).drop("i", "j")
 
 
 COMMUNITY_PAIRS_SQL = f"""

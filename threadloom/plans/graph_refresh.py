@@ -69,16 +69,16 @@ def changed_pairs(stored: DataFrame, delivered: DataFrame, months: Iterable[Sequ
     rows = (years.join(touched, ["year", "author"], "left_semi")
             .select("year", "author", "community", F.col("n").alias("before"), F.when(replaced, 0).otherwise(F.col("n")).alias("after"))
             .unionByName(delivered.select("year", "author", "community", F.lit(0).alias("before"), F.col("n").alias("after"))))
-    counts = materialize(rows.groupBy("year", "author", "community").agg(F.sum("before").alias("before"), F.sum("after").alias("after")))
+    counts = rows.groupBy("year", "author", "community").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
 
     def both(when: str):
         return F.col(f"a_{when}") * F.col(f"b_{when}")
 
     pairs = cm.paired_communities(counts, ["year"], ["before", "after"])
-    return (pairs.groupBy("year", "a", "b").agg(
+    return (pairs.groupBy("year", "i", "j", "a", "b").agg(
         F.sum(both("after") - both("before")).alias("weight"),
         F.sum((both("after") > 0).cast("long") - (both("before") > 0).cast("long")).alias("shared_users"))
-        .where("weight <> 0 OR shared_users <> 0"))
+        .where("weight <> 0 OR shared_users <> 0").drop("i", "j"))
 
 
 def deliver_months(delivered: DataFrame, root: str, months: Iterable[Sequence[int]]) -> DataFrame:
