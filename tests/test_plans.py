@@ -6,7 +6,7 @@ import pytest
 
 from threadloom.operators import clean, communities as cm
 from threadloom.plans import jobs
-from threadloom.sources import tables
+from threadloom.sources import sinks, tables
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -57,3 +57,11 @@ def test_pairs_are_added_up_where_they_are_formed(spark, sf_small, build):
     """There are far more pairs of communities than activity counts, so only the latter are shuffled."""
     above = _plan(build(jobs.activity_counts(spark, sf_small))).split("Generate explode")[0]
     assert "HashAggregate" in above and "Exchange" not in above, above
+
+
+def test_tables_can_be_written_from_the_partitions_they_are_in(spark, tmp_path):
+    rows = spark.range(100, numPartitions=4).selectExpr("2015 AS year", "pmod(id * 37, 10) AS name")
+    sinks.write_keyed(rows, str(tmp_path / "table"), ["name"], ["year"], ranged=False)
+    files = sorted((tmp_path / "table" / "year=2015").glob("part-*"))
+    stored = [[r.name for r in spark.read.parquet(str(f)).collect()] for f in files]
+    assert len(files) == 4 and all(names == sorted(names) and len(names) == 25 for names in stored)
