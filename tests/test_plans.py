@@ -52,7 +52,7 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("build", [cm.community_pairs])
+@pytest.mark.parametrize("build", [cm.community_pairs, cm.adjacency_pieces])
 def test_pairs_are_added_up_where_they_are_formed(spark, sf_small, build):
     """There are far more pairs of communities than activity counts, so only the latter are shuffled."""
     above = _plan(build(jobs.activity_counts(spark, sf_small))).split("Generate explode")[0]

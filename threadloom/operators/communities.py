@@ -144,6 +144,17 @@ SELECT year, b AS name, a AS neighbor, weight, shared_users FROM ({YEARLY_PAIRS_
 """
 
 
+def adjacency_pieces(counts: DataFrame, by: Sequence[str] = PERIOD, group_size: int = PAIR_GROUP) -> DataFrame:
+    """Each community's map ``adj`` of neighbour to weight in pieces (by..., name, piece, adj), one for each group of neighbours.
+
+    A piece is put together where its pairs were added up, without a shuffle.
+    """
+    place = [*by, "i", "j"]
+    entries = F.sort_array(F.collect_list(F.struct("neighbor", "weight")))
+    return (mirror_pairs(grouped_pairs(counts, by, group_size), place).groupBy(*place, "name").agg(F.map_from_entries(entries).alias("adj"))
+            .select(*by, "name", F.expr("j * (j + 1) div 2 + i").cast("int").alias("piece"), "adj"))
+
+
 def adjacency_maps(graph: DataFrame, by: Sequence[str] = PERIOD, value: str = "weight") -> DataFrame:
     """One row per (period, name) with a map of every neighbour to the pair's ``value``."""
     by = list(by)
