@@ -155,11 +155,11 @@ def adjacency_pieces(counts: DataFrame, by: Sequence[str] = PERIOD, group_size:
             .select(*by, "name", F.expr("j * (j + 1) div 2 + i").cast("int").alias("piece"), "adj"))
 
 
-def adjacency_maps(graph: DataFrame, by: Sequence[str] = PERIOD, value: str = "weight") -> DataFrame:
-    """One row per (period, name) with a map of every neighbour to the pair's ``value``."""
-    by = list(by)
-    entries = F.sort_array(F.collect_list(F.struct("neighbor", value)))
-    return graph.groupBy(*by, "name").agg(F.map_from_entries(entries).alias("adj"))
+def adjacency_maps(pieces: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
+    """One row per (period, name) with a map ``adj`` of every neighbour to the pair's weight, range-partitioned by them."""
+    owner = [*by, "name"]
+    entries = F.sort_array(F.flatten(F.collect_list(F.map_entries("adj"))))
+    return pieces.repartitionByRange(*owner).groupBy(*owner).agg(F.map_from_entries(entries).alias("adj"))
 
 
 def map_pieces(entries: DataFrame, by: Sequence[str] = PERIOD, piece_entries: int = MAP_PIECE) -> DataFrame:
