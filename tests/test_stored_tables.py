@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import assert_matches_sql, assert_same_bag, rows_of
 from threadloom.operators import alike, communities as cm, ingest, pagerank, ranks, structure
 from threadloom.plans import graph_refresh, jobs, maintenance
+from threadloom.streaming import jobs as streams
 
 
 def test_map_tables(spark, odd_dir):
@@ -138,3 +139,14 @@ def test_clusters(spark, sf_mid):
     stored = jobs.community_clusters(spark, sf_mid)
     years = stored.groupBy("year").agg(F.count_distinct("cluster").alias("n"), F.count("*").alias("all")).collect()
     assert len(years) == 4 and all(1 < r.n < r["all"] for r in years), years
+
+
+def test_an_upsert_writes_few_files(spark):
+    """A batch that touches many days from many partitions leaves about one file a day, and replaces only its own keys."""
+    table = os.path.join(tempfile.mkdtemp(prefix="threadloom-test-"), "daily")
+    rows = spark.range(800).repartition(16).selectExpr("date_add(DATE'2015-01-01', int(id % 40)) AS day", "concat('u', id) AS author", "1L AS n")
+    streams.replace_keyed_rows(rows, table, ["day", "author"], ["day"])
+    files = [f for _, _, names in os.walk(table) for f in names if f.startswith("part-")]
+    assert 40 <= len(files) <= 40 + 8  # the session's shuffle partitions
+    streams.replace_keyed_rows(rows.where("author = 'u7'").withColumn("n", F.lit(5).cast("long")), table, ["day", "author"], ["day"])
+    assert_same_bag(rows_of(spark.read.parquet(table), ["author", "n"]), [(f"u{i}", 5 if i == 7 else 1) for i in range(800)])

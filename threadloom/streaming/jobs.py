@@ -115,6 +115,8 @@ def replace_keyed_rows(batch: DataFrame, table: str, keys: Sequence[str], partit
     The batch holds the new totals of the keys it changed. Rows of the touched
     partitions whose keys are not in the batch are kept. Writing the merge to
     a staging folder first lets the touched partitions be overwritten from it.
+    Rows are put in the order of the table's partitions before they are written,
+    so the number of files does not grow with tasks times partitions.
     """
     spark = batch.sparkSession
     batch = batch.persist()
@@ -128,8 +130,9 @@ def replace_keyed_rows(batch: DataFrame, table: str, keys: Sequence[str], partit
             kept = current.join(changed, same, "left_anti")
             merged = batch.unionByName(kept.select(*batch.columns))
         with staging_folder(spark, "upsert-staging") as staging:
-            merged.write.partitionBy(*partition_by).parquet(staging)
-            sinks.write_periods(sinks.read_stored(spark, staging, merged.schema), table, partition_by)
+            merged.write.parquet(staging)
+            sinks.write_keyed(sinks.read_stored(spark, staging, merged.schema), table,
+                              [k for k in keys if k not in partition_by], partition_by)
     batch.unpersist()
 
 
