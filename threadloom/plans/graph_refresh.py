@@ -25,8 +25,8 @@ from threadloom.sources import sinks
 
 COUNTS = "year int, month int, author string, community string, n bigint"
 GRAPH = "year int, name string, neighbor string, weight bigint, shared_users bigint"
-CHANGES = ("year int, name string, neighbor string, old_weight bigint, weight bigint, "
-                               "old_shared_users bigint, shared_users bigint")
+# Each pair a < b of the delivered years, before and after a delivery.
+PAIRS = "year int, a string, b string, old_weight bigint, weight bigint, old_shared_users bigint, shared_users bigint"
 LOG = "number int, folder string, months array<array<int>>, done boolean"
 
 
@@ -44,13 +44,20 @@ def _note(spark: SparkSession, root: str, number: int, folder: str, months: Sequ
     spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").json(f"{root}/deliveries")
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return cm.mirror_pairs(pairs, ["year", "old_weight", "old_shared_users"]).select(
+        "year", "name", "neighbor", "old_weight", "weight", "old_shared_users", "shared_users")
+
+
 def complete_deliveries(spark: SparkSession, root: str) -> int:
     """Copy a prepared delivery that was not finished into the tables; returns the number of the last one."""
     log = _log(spark, root)
     done = {e.number for e in log if e.done}
     for entry in sorted((e for e in log if not e.done and e.number not in done), key=lambda e: e.number):
         years = sorted({(year,) for year, _ in entry.months})
-        sinks.write_keyed(sinks.read_stored(spark, f"{entry.folder}/graph", GRAPH), f"{root}/graph", ["name", "neighbor"], ["year"], periods=years)
+        current = sinks.read_stored(spark, f"{entry.folder}/pairs", PAIRS).where("shared_users > 0")
+        sinks.write_keyed(_both_ways(current).select("year", "name", "neighbor", "weight", "shared_users"), f"{root}/graph",
+                          ["name", "neighbor"], ["year"], periods=years, ranged=False)
         sinks.write_keyed(sinks.read_stored(spark, f"{entry.folder}/counts", COUNTS), f"{root}/counts", ["author"], PERIOD, periods=entry.months)
         _note(spark, root, entry.number, entry.folder, entry.months, True)
     return max((e.number for e in log), default=0)
@@ -91,22 +98,16 @@ def deliver_months(delivered: DataFrame, root: str, months: Iterable[Sequence[in
     number = complete_deliveries(spark, root) + 1
     delivered = materialize(delivered)
     graph = sinks.in_periods(_stored(spark, f"{root}/graph", GRAPH), ["year"], sorted({(y,) for y, _ in months}))
-    added = cm.mirror_pairs(changed_pairs(_stored(spark, f"{root}/counts", COUNTS), delivered, months), ["year"])
-    key, folder = ["year", "name", "neighbor"], scratch_path(spark, "delivery")
-    old = graph.withColumnsRenamed({"weight": "old_weight", "shared_users": "old_shared_users"})
-    zero = F.lit(0).cast("long")
-    columns = {f"old_{c}": F.coalesce(f"old_{c}", zero) for c in ("weight", "shared_users")}
-    changes = added.join(old, key, "left").withColumns(columns).select(
-        *key, "old_weight", (F.col("old_weight") + F.col("weight")).alias("weight"),
-        "old_shared_users", (F.col("old_shared_users") + F.col("shared_users")).alias("shared_users"))
-    changes.write.parquet(f"{folder}/changes")
-    changes = sinks.read_stored(spark, f"{folder}/changes", CHANGES)
-    current = graph.join(changes, key, "left_anti").unionByName(changes.where("shared_users > 0").select(*graph.columns))
-    current.write.parquet(f"{folder}/graph")
+    added = changed_pairs(_stored(spark, f"{root}/counts", COUNTS), delivered, months)
+    folder = scratch_path(spark, "delivery")
+    old = graph.where("name < neighbor").withColumnsRenamed({"name": "a", "neighbor": "b", "weight": "old_weight", "shared_users": "old_shared_users"})
+    pairs = old.join(added, ["year", "a", "b"], "full").na.fill(0, ["old_weight", "weight", "old_shared_users", "shared_users"])
+    pairs.select("year", "a", "b", "old_weight", (F.col("old_weight") + F.col("weight")).alias("weight"),
+                 "old_shared_users", (F.col("old_shared_users") + F.col("shared_users")).alias("shared_users")).write.parquet(f"{folder}/pairs")
     delivered.select(*PERIOD, "author", "community", "n").write.parquet(f"{folder}/counts")
     _note(spark, root, number, folder, months, False)
     complete_deliveries(spark, root)
-    return changes
+    return _both_ways(sinks.read_stored(spark, f"{folder}/pairs", PAIRS).where("weight <> old_weight OR shared_users <> old_shared_users"))
 
 
 _DELIVERED = f"""
