@@ -1,0 +1,8 @@
+"""Operators on the forum's tables."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors with their code, so the executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

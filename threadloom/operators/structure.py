@@ -2,42 +2,97 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.operators.communities import COMMUNITY_GRAPH_YEARLY_SQL
-from threadloom.session import materialize
+from threadloom.operators.recommend import dense_ids
+from threadloom.session import materialize, staging_folder
 
+# Size of the bitmaps that Spark's bitmap functions make.
+BITMAP_BYTES = 4096
+# Neighbour bitmaps in one block; a task compares two blocks.
+BLOCK_BYTES = 64 << 20
+# So many blocks of a period at least, for enough tasks.
+LEAST_BLOCKS = 4
 
-def community_triangles(graph: DataFrame, by: Sequence[str] = ("year",)) -> DataFrame:
+
+def shared_neighbors(rows: pa.Table) -> pa.Table:
+    """For each vertex u of two blocks, the neighbours shared with its neighbours, as far as these edges run between the blocks.
+
+    ``rows`` holds each vertex's neighbours as bitmaps (u, bucket, bits), and
+    the numbers ``low`` and ``high`` of the blocks; ``block`` is the vertex's own.
+    """
+    vertices, at = np.unique(rows["u"].to_numpy(), return_inverse=True)
+    buckets, slot = np.unique(rows["bucket"].to_numpy(), return_inverse=True)
+    near = np.zeros((len(vertices), len(buckets), BITMAP_BYTES), np.uint8)
+    for i, k, bits in zip(at, slot, rows["bits"]):
+        near[i, k] = np.frombuffer(bits.as_buffer(), np.uint8)
+    near = near.reshape(len(vertices), -1)
+    words = near.view(np.uint64)
+    words = np.ascontiguousarray(words[:, words.any(axis=0)])
+    block = np.zeros(len(vertices), np.int64)
+    block[at] = rows["block"].to_numpy()
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+    others = np.flatnonzero(block == high)
+    bucket, bit = np.divmod(vertices[others] - 1, 8 * BITMAP_BYTES)
+    slot = np.searchsorted(buckets, bucket + 1)
+    known = slot < len(buckets)
+    known[known] = buckets[slot[known]] == bucket[known] + 1
+    others, byte, bit = others[known], (slot * BITMAP_BYTES + bit // 8)[known], (bit % 8)[known].astype(np.uint8)
+    shared = np.zeros(len(vertices), np.int64)
+    for i in np.flatnonzero(block == low):
+        ends = others[(near[i, byte] >> bit & 1).astype(bool)]
+        counts = np.bitwise_count(words[ends] & words[i]).sum(axis=1, dtype=np.int64)
+        shared[i] += counts.sum()
+        if low < high:
+            shared[ends] += counts
+    return pa.table({"u": vertices, "shared": shared})
+
+
+def community_triangles(graph: DataFrame, by: Sequence[str] = ("year",), block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per (period, name): its degree and the triangles it closes, edges taken undirected.
 
-    Each undirected edge is oriented from the endpoint of lower (degree, name)
-    to the higher one, and triangles are found from pairs of out-neighbours.
-    Oriented that way no vertex has more than about sqrt(2m) out-neighbours,
-    so a hub community never expands into all pairs of its neighbours.
+    Most communities of a large forum are neighbours, so there are far more
+    triangles than edges. They are never listed: each community's neighbours
+    become a bitmap, and the two ends of an edge close as many triangles as
+    their bitmaps share bits. Bitmaps meet in blocks of ``block_bytes``.
     """
-    by = list(by)
-    deg = graph.groupBy(*by, "name").agg(F.count(F.lit(1)).alias("degree"))
-    und = graph.where(F.col("name") < F.col("neighbor")).select(*by, F.col("name").alias("u"),
-                                                                F.col("neighbor").alias("v"))
-    du = deg.select(*by, F.col("name").alias("u"), F.col("degree").alias("du"))
-    dv = deg.select(*by, F.col("name").alias("v"), F.col("degree").alias("dv"))
-    u_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
-    oriented = (und.join(du, [*by, "u"]).join(dv, [*by, "v"])
-                .select(*by, F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("lo"),
-                        F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("hi")))
-    x = oriented.select(*by, "lo", F.col("hi").alias("x"))
-    y = oriented.select(*by, "lo", F.col("hi").alias("y"))
-    wedges = x.join(y, [*by, "lo"]).where(F.col("x") < F.col("y"))
-    closed = wedges.join(und.select(*by, F.col("u").alias("x"), F.col("v").alias("y")), [*by, "x", "y"])
-    corners = closed.select(*by, F.explode(F.array("lo", "x", "y")).alias("name"))
-    counts = corners.groupBy(*by, "name").agg(F.count(F.lit(1)).alias("triangles"))
-    return (deg.join(counts, [*by, "name"], "left")
-            .select(*by, "name", "degree", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
+    by, spark = list(by), graph.sparkSession
+    with staging_folder(spark, "triangles") as path:
+        graph.where(F.col("name") < F.col("neighbor")).select(*by, "name", "neighbor").write.parquet(f"{path}/edges")
+        edges = spark.read.schema(graph.select(*by, "name", "neighbor").schema).parquet(f"{path}/edges")
+        ends = edges.select(F.explode(F.array("name", "neighbor")).alias("name"))
+        dense_ids(ends, "name", "u").select("name", (F.col("u") + 1).cast("long").alias("u")).write.parquet(f"{path}/numbers")
+        numbers = spark.read.schema("name string, u long").parquet(f"{path}/numbers")
+        row_bytes = BITMAP_BYTES * math.ceil(numbers.count() / (8 * BITMAP_BYTES))
+        blocks = max(LEAST_BLOCKS, math.ceil(numbers.count() * row_bytes / block_bytes))
+        pairs = edges.join(numbers, "name").join(numbers.select(F.col("name").alias("neighbor"), F.col("u").alias("v")), "neighbor")
+        both = pairs.select(*by, F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+        rows = materialize(both.groupBy(*by, "u", F.bitmap_bucket_number("v").alias("bucket"))
+                           .agg(F.bitmap_construct_agg(F.bitmap_bit_position("v")).alias("bits"))
+                           .withColumn("block", F.pmod("u", F.lit(blocks))))
+        tasks = rows.select(*by).distinct().count() * blocks * (blocks + 1) // 2
+        other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        met = rows.withColumn("other", other).select(
+            *by, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "u", "bucket", "bits")
+
+        def count(key: tuple, rows: pa.Table) -> pa.Table:
+            found = shared_neighbors(rows)
+            return pa.table({c: pa.repeat(k, len(found)) for c, k in zip(by, key)} | {c: found[c] for c in found.column_names})
+
+        kinds = ", ".join(f"{c} {kind}" for c, kind in graph.select(*by).dtypes)
+        shared = (met.repartition(max(1, tasks), *by, "low", "high").groupBy(*by, "low", "high")
+                  .applyInArrow(count, f"{kinds}, u long, shared long").groupBy(*by, "u").agg(F.sum("shared").alias("shared")))
+        degrees = rows.groupBy(*by, "u").agg(F.sum(F.bitmap_count("bits")).alias("degree"))
+        return materialize(degrees.join(shared, [*by, "u"]).join(numbers, "u").select(
+            *by, "name", "degree", F.expr("shared div 2").alias("triangles")))
 
 
 COMMUNITY_TRIANGLES_SQL = f"""
