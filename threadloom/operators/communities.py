@@ -25,7 +25,7 @@ from threadloom.schemas import PERIOD
 from threadloom.session import materialize
 
 # Communities in a group; each two groups of a period are paired under one key.
-PAIR_GROUP = 2_000
+PAIR_GROUP = 1_000
 # Pairs, repeats by other authors included, that come under one key and into one task on average.
 PAIRS_PER_KEY = 5_000_000
 PAIRS_PER_TASK = 1_000_000
