@@ -78,6 +78,16 @@ def test_similar_users_with_a_huge_community(spark):
     assert_same_bag(rows_of(found), want, digits=8)
 
 
+def test_similarities_of_users_do_not_become_rows(spark):
+    """Made-up activity: all of 300 users are alike; each search returns the first names, whatever the number of blocks."""
+    table = spark.createDataFrame([(f"u{i:03}", c, 1) for i in range(300) for c in ("all", "most")], "author string, community string, n long")
+    names = table.select(F.col("author").alias("name")).distinct()
+    found = alike.similar_users(table, names, 3)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    want = [(f"u{i:03}", p, f"u{n:03}", 1.0) for i in range(300) for p, n in enumerate([n for n in range(4) if n != i][:3], 1)]
+    assert_same_bag(rows_of(found), want)
+
+
 def test_manifest_months(spark, odd_dir, sf_mid):
     for data_dir in (odd_dir, sf_mid):
         out = tempfile.mkdtemp(prefix="threadloom-test-")
