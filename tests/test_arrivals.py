@@ -11,6 +11,7 @@ import tempfile
 
 from threadloom.plans import maintenance
 from threadloom.schemas import RAW_COMMENTS
+from threadloom.session import checkpoint_root
 from threadloom.streaming import jobs as streams
 
 
@@ -51,3 +52,18 @@ def test_streams_take_up_files_that_arrive_between_runs(spark):
             days = streams.stream_daily_community_activity(spark, landing, os.path.join(root, "days"), size).collect()
             assert {(r.day.day, r.comments, r.commenters) for r in days} == daily
             assert streams.stream_dedup_comments(spark, landing, os.path.join(root, "dedup"), size).count() == firsts
+
+
+def test_merged_versions_are_kept_in_the_table_alone(spark):
+    """Merging saves the months that it rewrites, but leaves no copy of them behind."""
+    raw = spark.createDataFrame([comment("a", "RC_2015-01", 1), comment("a", "RC_2015-02", 9, "late"), comment("b", "RC_2015-02", 2)], RAW_COMMENTS)
+    path = os.path.join(tempfile.mkdtemp(prefix="threadloom-test-"), "versions")
+
+    def checkpoints() -> set[str]:
+        root = checkpoint_root(spark).removeprefix("file:")
+        return {name for name in os.listdir(root) if name.startswith("rdd-")}
+
+    before = checkpoints()
+    maintenance.merge_monthly_dumps(raw, path)
+    assert checkpoints() <= before
+    assert {(r.id, r.author) for r in maintenance.read_comment_versions(spark, path).collect()} == {("a", "late"), ("b", "ann")}

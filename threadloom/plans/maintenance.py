@@ -13,7 +13,7 @@ from threadloom.functions.periods import MANIFEST_PATTERN, dump_month, dump_year
 from threadloom.functions.text import DELETED_AUTHOR, kept_author
 from threadloom.operators import clean
 from threadloom.schemas import PERIOD, RAW_COMMENTS
-from threadloom.session import materialize
+from threadloom.session import materialize, saved_table, staging_folder
 from threadloom.sources import sinks
 
 VERSION_COLUMNS = [f.name for f in RAW_COMMENTS.fields]
@@ -39,7 +39,7 @@ def _with_written_month(df: DataFrame) -> DataFrame:
     return df.withColumn("written_year", F.year(day)).withColumn("written_month", F.month(day))
 
 
-def merge_comment_versions(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
+def merge_comment_versions(spark: SparkSession, batch: DataFrame, table_path: str, touched: Iterable[Sequence] | None = None) -> None:
     """Upsert one batch of comment records into the versions table keyed by id.
 
     For each id the version with the latest retrieval wins, so an older
@@ -47,34 +47,46 @@ def merge_comment_versions(spark: SparkSession, batch: DataFrame, table_path: st
     nothing; the order in which batches are merged does not matter. Only the
     partitions the batch touches are read and rewritten. Where some of them
     are stored, the merged rows are saved first, because Spark cannot
-    overwrite the files it reads.
+    overwrite the files it reads. ``touched`` lists these partitions where
+    they are known; else the batch is read once more for them.
     """
     batch = _with_written_month(batch.select(*VERSION_COLUMNS))
-    touched = [tuple(r) for r in batch.select(*VERSION_PARTITIONS).distinct().collect()]
+    if touched is None:
+        touched = [tuple(r) for r in batch.select(*VERSION_PARTITIONS).distinct().collect()]
     if not touched:
         return
-    stored = sinks.path_exists(spark, table_path)
-    if stored:
-        current = sinks.read_stored(spark, table_path, batch.schema)
-        batch = batch.unionByName(sinks.in_periods(current, VERSION_PARTITIONS, touched))
+    if not sinks.path_exists(spark, table_path):
+        sinks.write_periods(_with_written_month(latest_versions(batch.select(*VERSION_COLUMNS))), table_path, VERSION_PARTITIONS)
+        return
+    current = sinks.read_stored(spark, table_path, batch.schema)
+    batch = batch.unionByName(sinks.in_periods(current, VERSION_PARTITIONS, touched))
     merged = _with_written_month(latest_versions(batch.select(*VERSION_COLUMNS)))
-    sinks.write_periods(materialize(merged) if stored else merged, table_path, VERSION_PARTITIONS)
+    with staging_folder(spark, "merged_versions") as path:
+        merged.write.parquet(path)
+        sinks.write_periods(spark.read.schema(merged.schema).parquet(path), table_path, VERSION_PARTITIONS)
 
 
 def merge_monthly_dumps(raw_comments: DataFrame, table_path: str, months: Iterable[Sequence[int]] | None = None) -> None:
     """Upsert the dump files of each month as a batch of its own, oldest first; by default those of all months.
 
     A batch reads only its own files. Files whose names hold no month come
-    last, in one batch, unless ``months`` are chosen.
+    last, in one batch, unless ``months`` are chosen. The months in which each
+    file's comments were written are found for all batches at once.
     """
-    spark, periods = raw_comments.sparkSession, dump_periods(raw_comments)
+    spark = raw_comments.sparkSession
+    written = saved_table(_with_written_month(raw_comments).select("dump", *VERSION_PARTITIONS).distinct(), "written_months")
+    periods, months_of = dump_periods(written), {}
+    for dump, *month in written.collect():
+        months_of.setdefault(dump, set()).add(tuple(month))
     wanted = sorted(set(periods.values()) if months is None else {(int(y), int(m)) for y, m in months})
     for month in wanted:
         names = [name for name, period in periods.items() if period == month]
-        merge_comment_versions(spark, raw_comments.where(F.col("dump").isin(names)), table_path)
+        touched = set().union(*(months_of[name] for name in names))
+        merge_comment_versions(spark, raw_comments.where(F.col("dump").isin(names)), table_path, touched)
     if months is None:
         unnamed = F.col("dump").isNull() | ~F.col("dump").isin(list(periods))
-        merge_comment_versions(spark, raw_comments.where(unnamed), table_path)
+        touched = set().union(*(found for name, found in months_of.items() if name not in periods))
+        merge_comment_versions(spark, raw_comments.where(unnamed), table_path, touched)
 
 
 def read_comment_versions(spark: SparkSession, table_path: str) -> DataFrame:
