@@ -86,3 +86,8 @@ def test_monthly_ranks_match_recursive_sql(spark, sf_small):
 
 def test_one_round_matches_recursive_sql(spark, sf_small):
     assert_matches_sql(jobs.pagerank_one_round(spark, sf_small), sf_small, pr.pagerank_sql(rounds=1))
+
+
+def test_a_round_over_many_links_is_shared_by_several_tasks(spark):
+    edges = spark.range(450_000).selectExpr("2015 AS year", "concat('u', id div 3) AS src", "concat('u', id % 1000) AS dst")
+    assert pr.pagerank(edges, ["year"], rounds=1).rdd.getNumPartitions() == 3

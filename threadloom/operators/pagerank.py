@@ -44,8 +44,9 @@ DAMPING = 0.85
 ROUNDS = 25
 # A source is split out of the co-partitioned join when it has more links than this.
 HOT_SOURCE_MIN_LINKS = 50_000
-# Links per partition of the ranking loop when the partition count follows the data.
-LINKS_PER_PARTITION = 2_000_000
+# Links per partition of the ranking loop when the partition count follows the data:
+# a round over so many takes longer than starting its task.
+LINKS_PER_PARTITION = 200_000
 
 
 def _partitions(df: DataFrame) -> int:
