@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from threadloom.operators import communities as cm
 
 
@@ -16,3 +18,10 @@ def test_many_communities_with_few_pairs_come_under_one_key(spark):
     counts = spark.range(5_000).selectExpr("2015 AS year", "concat('u', id div 2) AS author", "concat('c', id) AS community", "1L AS n")
     pairs = cm.paired_communities(counts, ["year"], ["n"])
     assert pairs.count() == 2_500 and pairs.select("i", "j").distinct().count() == 1
+
+
+def test_keys_of_many_pairs_do_not_share_a_task(spark):
+    counts = spark.range(10_000).selectExpr("2015 AS year", "concat('u', id div 1000) AS author", "concat('c', id % 1000) AS community", "1L AS n")
+    pairs = cm.paired_communities(counts, ["year"], ["n"], group_size=400)
+    keys = pairs.select("i", "j", F.spark_partition_id().alias("task")).distinct().groupBy("task").count()
+    assert [r["count"] for r in keys.collect()] == [1] * 6

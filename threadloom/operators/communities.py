@@ -27,8 +27,9 @@ from threadloom.session import saved_table
 # Communities in a group; each two groups of a period are paired under one key.
 PAIR_GROUP = 1_000
 # Pairs, repeats by other authors included, that come under one key at most and into one task on average.
+# A task adds up all its keys at once, so a key with more pairs than a task should have gets a task of its own.
 PAIRS_PER_KEY = 5_000_000
-PAIRS_PER_TASK = 1_000_000
+PAIRS_PER_TASK = 250_000
 # Entries of one piece of a stored map.
 MAP_PIECE = 10_000
 
