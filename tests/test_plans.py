@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from threadloom.operators import clean, communities as cm
-from threadloom.plans import jobs
+from threadloom.plans import jobs, maintenance
 from threadloom.sources import sinks, tables
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -65,3 +67,9 @@ def test_tables_can_be_written_from_the_partitions_they_are_in(spark, tmp_path):
     files = sorted((tmp_path / "table" / "year=2015").glob("part-*"))
     stored = [[r.name for r in spark.read.parquet(str(f)).collect()] for f in files]
     assert len(files) == 4 and all(names == sorted(names) and len(names) == 25 for names in stored)
+
+
+def test_rows_of_other_records_are_left_out_before_withdrawn_ones_are_counted(spark, sf_small):
+    raw = tables.raw_comments(spark, sf_small)
+    plan = _plan(maintenance.surviving_rows(raw, clean.clean_comments(raw, F.col("id").alias("record"))))
+    assert "Inner" in plan and "LeftOuter" not in plan

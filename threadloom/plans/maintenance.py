@@ -6,14 +6,14 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.periods import MANIFEST_PATTERN, dump_month, dump_year, utc_date
 from threadloom.functions.text import DELETED_AUTHOR, kept_author
 from threadloom.operators import clean
 from threadloom.schemas import PERIOD, RAW_COMMENTS
-from threadloom.session import materialize, saved_table, staging_folder
+from threadloom.session import COMPRESSION, saved_table, staging_folder
 from threadloom.sources import sinks
 
 VERSION_COLUMNS = [f.name for f in RAW_COMMENTS.fields]
@@ -130,39 +130,51 @@ def refresh_clean_comments(raw_comments: DataFrame, table_path: str, months: Ite
     return months
 
 
+def _equal_rows(one: str, other: str) -> Column:
+    """Whether two clean rows are equal, where null equals null."""
+    return reduce(and_, [F.col(f"{one}.{c}").eqNullSafe(F.col(f"{other}.{c}")) for c in clean.CLEAN_COLUMNS])
+
+
 def surviving_rows(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """How many rows stay of each clean row that a withdrawn record has, as its columns and ``stay``.
 
     ``cleaned`` are the clean rows of ``raw``, with the record's id as
     ``record``. A record is withdrawn if its most recently retrieved version
-    has no author any more.
+    has no author any more. Few clean rows belong to such records, so these
+    are found first and only their equals are counted.
     """
-    withdrawn = (raw.groupBy("id").agg(F.max_by(F.struct("author"), "retrieved_on").alias("latest"))
-                 .where(~kept_author("latest.author")).select(F.col("id").alias("record"), F.lit(1).alias("gone")))
-    counted = cleaned.join(withdrawn, "record", "left").groupBy(*clean.CLEAN_COLUMNS)
-    return counted.agg(F.count("gone").alias("gone"), (F.count(F.lit(1)) - F.count("gone")).alias("stay")).where("gone > 0").drop("gone")
+    columns = clean.CLEAN_COLUMNS
+    suspects = raw.where(~kept_author("author")).select("id").distinct()
+    withdrawn = (raw.join(suspects, "id", "left_semi").groupBy("id").agg(F.max_by(F.struct("author"), "retrieved_on").alias("latest"))
+                 .where(~kept_author("latest.author")).select(F.col("id").alias("record")))
+    gone = saved_table(cleaned.join(withdrawn, "record").groupBy(*columns).agg(F.count(F.lit(1)).alias("gone")), "gone_rows")
+    return (cleaned.alias("c").join(gone.alias("g"), _equal_rows("c", "g")).groupBy(*[f"g.{c}" for c in columns], "gone")
+            .agg(F.count(F.lit(1)).alias("copies")).select(*columns, (F.col("copies") - F.col("gone")).alias("stay")))
 
 
 def apply_deletions(surviving: DataFrame, table_path: str) -> None:
     """Remove rows of withdrawn records from a written clean table, whose rows do not name their record.
 
     Equal rows of other records stay: each clean row keeps as many copies as
-    ``surviving`` says. Only periods with such rows are rewritten. A table
+    ``surviving`` says. Only periods with such rows are rewritten, and all
+    other rows in them go from file to file without a shuffle. A table
     without these rows is left alone, so a second run changes nothing, and a
     run that was stopped can be repeated.
     """
     spark, columns = surviving.sparkSession, clean.CLEAN_COLUMNS
-    surviving = materialize(surviving)
+    surviving = saved_table(surviving, "surviving_rows")
     stored = sinks.read_stored(spark, table_path, surviving.select(*columns).schema)
     months = [tuple(r) for r in surviving.select(*PERIOD).distinct().collect()]
-    same = reduce(and_, [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in columns])
-    counts = sinks.in_periods(stored, PERIOD, months).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    left = materialize(counts.alias("t").join(surviving.alias("s"), same, "left")
-                       .select(*[f"t.{c}" for c in columns], "copies", F.least("copies", "stay").alias("stay")))
-    changed = [tuple(r) for r in left.where("stay < copies").select(*PERIOD).distinct().collect()]
+    found = (sinks.in_periods(stored, PERIOD, months).alias("t").join(surviving.alias("s"), _equal_rows("t", "s"))
+             .groupBy(*[f"s.{c}" for c in columns], "stay").agg(F.count(F.lit(1)).alias("copies")))
+    fewer = saved_table(found.where("stay < copies"), "fewer_copies")
+    changed = [tuple(r) for r in fewer.select(*PERIOD).distinct().collect()]
     if changed:
-        rows = left.where("stay > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("stay"))))
-        sinks.write_periods(rows.select(*columns), table_path, PERIOD, changed)
+        others = sinks.in_periods(stored, PERIOD, changed).alias("t").join(fewer.alias("f"), _equal_rows("t", "f"), "left_anti")
+        copies = fewer.where("stay > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("stay"))))
+        with staging_folder(spark, "kept_rows") as path:
+            others.unionByName(copies.select(*columns)).write.options(**COMPRESSION).parquet(path)
+            sinks.write_periods(spark.read.schema(others.schema).parquet(path), table_path, PERIOD, changed)
 
 
 def _without_withdrawn(statement: str, table: str) -> str:
